@@ -13,12 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON number types as ``schema_of_variant`` names them.
-_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 # RFC 3339 date-time with a zone: upper-case T and Z, optional fraction.
 RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
-_TS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 # 0001-01-01T00:00:00Z, the zero time a client sends when it sets no time.
 ZERO_TIME_MICROS = -62135596800000000
@@ -53,7 +52,7 @@ def is_string(member: Column) -> Column:
 
 
 def is_number(member: Column) -> Column:
-    return json_kind(member).rlike(_NUMBER)
+    return json_kind(member).rlike(NUMBER)
 
 
 def is_integer(member: Column) -> Column:
@@ -75,11 +74,11 @@ def as_long(member: Column) -> Column:
 def parse_rfc3339(text: Column) -> Column:
     """Instant of an RFC 3339 string, null unless well formed and valid.
 
-    Digits past microseconds are cut, since timestamps hold microseconds.
+    The pattern check enforces the RFC 3339 shape; the ISO-8601 cast then
+    rejects impossible dates, hours, seconds and offsets. Digits past
+    microseconds are cut, since timestamps hold microseconds.
     """
-    trimmed = F.regexp_replace(text, r"(\.[0-9]{1,9})[0-9]*", "$1")
-    parsed = F.try_to_timestamp(trimmed, F.lit(_TS_PATTERN))
-    return F.when(text.rlike(RFC3339), parsed)
+    return F.when(text.rlike(RFC3339), text.try_cast("timestamp"))
 
 
 def string_map(member: Column) -> Column:
@@ -88,11 +87,23 @@ def string_map(member: Column) -> Column:
     return F.transform_values(entries, lambda _k, x: F.coalesce(as_string(x), F.lit("")))
 
 
+# An object type whose members are all strings or JSON null, once quoted names are replaced.
+_STRING_OBJECT = r"^OBJECT<([A-Za-z0-9_]+: (STRING|VOID)(, [A-Za-z0-9_]+: (STRING|VOID))*)?>$"
+
+
+def is_object_of_strings(kind: Column) -> Column:
+    """True when a type string is an object whose values are strings or JSON null.
+
+    Names that need quoting are back-quoted in type strings (inner back-quotes
+    doubled); they are replaced before the shape is matched.
+    """
+    shape = F.regexp_replace(kind, r"`([^`]|``)*`", "k")
+    return F.coalesce(shape.rlike(_STRING_OBJECT), F.lit(False))
+
+
 def is_string_object(member: Column) -> Column:
     """True for a JSON object whose values are all strings (or JSON null)."""
-    entries = F.try_variant_get(member, "$", "map<string,variant>")
-    ok_value = F.forall(F.map_values(entries), lambda x: json_kind(x).isin("STRING", "VOID"))
-    return is_object(member) & F.coalesce(ok_value, F.lit(False))
+    return is_object_of_strings(json_kind(member))
 
 
 def is_zero_time(ts: Column) -> Column:

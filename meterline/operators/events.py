@@ -17,21 +17,41 @@ _MEMBERS = ("event_id", "tenant_id", "type", "quantity", "resource_id", "timesta
 
 
 def _members(df: DataFrame, text: str) -> DataFrame:
-    df = df.withColumn("_v", J.parse(F.col(text)))
+    """Parse once; extract each member and its JSON type once, as columns."""
+    df = spread(df).withColumn("_v", J.parse(F.col(text)))
     v = F.col("_v")
-    return df.select(
+    df = df.select(
         "*",
         J.json_kind(v).alias("_kind"),
         *[J.field(v, name).alias(f"_m_{name}") for name in _MEMBERS],
     )
+    return df.select("*", *[J.json_kind(_m(name)).alias(f"_k_{name}") for name in _MEMBERS])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a raw JSON scan over the cluster's cores before parsing it.
+
+    Parsing is the costly step. Large inputs already scan as many splits as
+    there are cores or more and are left alone; a small table stored as one
+    file would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _m(name: str) -> Column:
     return F.col(f"_m_{name}")
 
 
+def _k(name: str) -> Column:
+    return F.col(f"_k_{name}")
+
+
 def _present(name: str) -> Column:
-    return J.present(_m(name))
+    """Member exists and is not JSON null (null means absent)."""
+    return _k(name).isNotNull() & (_k(name) != "VOID")
 
 
 def _typed_ok(name: str, check: Column) -> Column:
@@ -39,12 +59,16 @@ def _typed_ok(name: str, check: Column) -> Column:
     return ~_present(name) | F.coalesce(check, F.lit(False))
 
 
-def _strings(name: str) -> Column:
-    return F.when(_present(name) & J.is_string(_m(name)), J.as_string(_m(name)))
+def _is_string(name: str) -> Column:
+    return _k(name) == "STRING"
+
 
+def _is_number(name: str) -> Column:
+    return _k(name).rlike(J.NUMBER)
 
-def _internal(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("_m_") or c in ("_v", "_kind", "_ts")]
+
+def _strings(name: str) -> Column:
+    return F.when(_is_string(name), J.as_string(_m(name)))
 
 
 def parse_request_bodies(requests: DataFrame) -> DataFrame:
@@ -57,43 +81,46 @@ def parse_request_bodies(requests: DataFrame) -> DataFrame:
     in UTC, or ``received_at`` when it is absent or the zero time.
     """
     df = _members(requests, "body")
-    is_null_body = F.col("_kind") == "VOID"
-    is_obj = F.col("_kind").startswith("OBJECT<")
     ts = J.parse_rfc3339(J.as_string(_m("timestamp")))
-    df = df.withColumn("_ts", F.when(_present("timestamp") & J.is_string(_m("timestamp")), ts))
+    df = df.withColumn("_ts", F.when(_is_string("timestamp"), ts))
     well_typed = (
-        _typed_ok("event_id", J.is_string(_m("event_id")))
-        & _typed_ok("tenant_id", J.is_string(_m("tenant_id")))
-        & _typed_ok("type", J.is_string(_m("type")))
-        & _typed_ok("resource_id", J.is_string(_m("resource_id")))
-        & _typed_ok("quantity", J.is_number(_m("quantity")))
+        _typed_ok("event_id", _is_string("event_id"))
+        & _typed_ok("tenant_id", _is_string("tenant_id"))
+        & _typed_ok("type", _is_string("type"))
+        & _typed_ok("resource_id", _is_string("resource_id"))
+        & _typed_ok("quantity", _is_number("quantity"))
         & _typed_ok("timestamp", F.col("_ts").isNotNull())
-        & _typed_ok("metadata", J.is_string_object(_m("metadata")))
+        & _typed_ok("metadata", J.is_object_of_strings(_k("metadata")))
+    )
+    is_null_body = F.col("_kind") == "VOID"
+    is_obj = F.col("_kind").startswith("OBJECT<")
+    df = df.withColumn("malformed", F.coalesce(~(is_null_body | (is_obj & well_typed)), F.lit(True)))
+    ok = ~F.col("malformed")
+    df = df.select(
+        "*",
+        F.when(ok, _strings("tenant_id")).alias("tenant_id"),
+        F.when(ok, _strings("event_id")).alias("event_id"),
+        F.when(ok, _strings("type")).alias("event_type"),
+        F.when(ok, F.coalesce(J.as_double(_m("quantity")), F.lit(0.0))).alias("quantity"),
+        F.when(ok, _strings("resource_id")).alias("_resource"),
+        F.when(ok & _present("metadata"), J.string_map(_m("metadata"))).alias("_metadata"),
     )
-    malformed = F.coalesce(~(is_null_body | (is_obj & well_typed)), F.lit(True))
-    ok = ~malformed
-    event_id = F.when(ok, _strings("event_id"))
-    tenant_id = F.when(ok, _strings("tenant_id"))
-    event_type = F.when(ok, _strings("type"))
-    missing = ok & ~(J.nonempty(event_id) & J.nonempty(tenant_id) & J.nonempty(event_type))
-    resource = F.when(ok, _strings("resource_id"))
-    metadata = F.when(ok & _present("metadata"), J.string_map(_m("metadata")))
+    missing = ok & ~(J.nonempty(F.col("event_id")) & J.nonempty(F.col("tenant_id")) & J.nonempty(F.col("event_type")))
     event_time = F.when(
         F.col("_ts").isNull() | J.is_zero_time(F.col("_ts")), F.col("received_at")
     ).otherwise(F.col("_ts"))
-    out = df.select(
-        *[c for c in requests.columns],
-        malformed.alias("malformed"),
+    return df.select(
+        *requests.columns,
+        "malformed",
         F.coalesce(missing, F.lit(False)).alias("missing_field"),
-        tenant_id.alias("tenant_id"),
-        event_id.alias("event_id"),
-        event_type.alias("event_type"),
-        F.when(ok, F.coalesce(J.as_double(_m("quantity")), F.lit(0.0))).alias("quantity"),
-        F.when(resource != "", resource).alias("resource_id"),
+        "tenant_id",
+        "event_id",
+        "event_type",
+        "quantity",
+        F.when(F.col("_resource") != "", F.col("_resource")).alias("resource_id"),
         F.when(ok, event_time).alias("occurred_at"),
-        F.when(F.size(metadata) > 0, metadata).alias("metadata"),
+        F.when(F.size("_metadata") > 0, F.col("_metadata")).alias("metadata"),
     )
-    return out
 
 
 def decode_log_values(log: DataFrame, check_resource: bool = True) -> DataFrame:
@@ -106,33 +133,37 @@ def decode_log_values(log: DataFrame, check_resource: bool = True) -> DataFrame:
     the typed event columns (null when not decoded).
     """
     df = _members(log, "value")
-    is_obj = F.col("_kind").startswith("OBJECT<")
     ts = J.parse_rfc3339(J.as_string(_m("timestamp")))
-    df = df.withColumn("_ts", F.when(_present("timestamp") & J.is_string(_m("timestamp")), ts))
-    event_id, tenant_id, event_type = _strings("event_id"), _strings("tenant_id"), _strings("type")
+    df = df.select(
+        "*",
+        F.when(_is_string("timestamp"), ts).alias("_ts"),
+        _strings("event_id").alias("_event_id"),
+        _strings("tenant_id").alias("_tenant_id"),
+        _strings("type").alias("_type"),
+        _strings("resource_id").alias("_resource"),
+    )
     decoded = (
-        is_obj
-        & J.nonempty(event_id)
-        & J.nonempty(tenant_id)
-        & J.nonempty(event_type)
-        & _typed_ok("quantity", J.is_number(_m("quantity")))
+        F.col("_kind").startswith("OBJECT<")
+        & J.nonempty(F.col("_event_id"))
+        & J.nonempty(F.col("_tenant_id"))
+        & J.nonempty(F.col("_type"))
+        & _typed_ok("quantity", _is_number("quantity"))
         & F.col("_ts").isNotNull()
     )
     if check_resource:
-        decoded = decoded & _typed_ok("resource_id", J.is_string(_m("resource_id")))
-    decoded = F.coalesce(decoded, F.lit(False))
-    resource = _strings("resource_id")
-    out = df.select(
-        *[c for c in log.columns],
-        decoded.alias("decoded"),
-        F.when(decoded, tenant_id).alias("tenant_id"),
-        F.when(decoded, event_id).alias("event_id"),
-        F.when(decoded, event_type).alias("event_type"),
-        F.when(decoded, F.coalesce(J.as_double(_m("quantity")), F.lit(0.0))).alias("quantity"),
-        F.when(decoded & (resource != ""), resource).alias("resource_id"),
-        F.when(decoded, F.col("_ts")).alias("occurred_at"),
+        decoded = decoded & _typed_ok("resource_id", _is_string("resource_id"))
+    df = df.withColumn("decoded", F.coalesce(decoded, F.lit(False)))
+    d = F.col("decoded")
+    return df.select(
+        *log.columns,
+        "decoded",
+        F.when(d, F.col("_tenant_id")).alias("tenant_id"),
+        F.when(d, F.col("_event_id")).alias("event_id"),
+        F.when(d, F.col("_type")).alias("event_type"),
+        F.when(d, F.coalesce(J.as_double(_m("quantity")), F.lit(0.0))).alias("quantity"),
+        F.when(d & (F.col("_resource") != ""), F.col("_resource")).alias("resource_id"),
+        F.when(d, F.col("_ts")).alias("occurred_at"),
     )
-    return out
 
 
 def decoded_events(log: DataFrame, check_resource: bool = False) -> DataFrame:

@@ -54,3 +54,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def _warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from this table, not from the
+    raw input) and lets several later steps share one computation.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
