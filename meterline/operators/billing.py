@@ -59,10 +59,12 @@ def billable_usage(daily: DataFrame, tenants: DataFrame, plans: DataFrame) -> Da
 
 
 def priced_rows(daily: DataFrame, tenants: DataFrame, plans: DataFrame) -> DataFrame:
-    """Every billable row with ``total_cents``, ``unit_price_cents`` and ``pricing_error``."""
+    """Every billable row with ``total_cents``, ``unit_price_cents`` and ``pricing_error``.
+
+    Extra columns of ``daily`` are carried through.
+    """
     joined = (
-        daily.select("tenant_id", "event_type", "window_start", "window_end", "total_quantity")
-        .join(conform_seats(tenants), "tenant_id", "inner")
+        daily.join(conform_seats(tenants), "tenant_id", "inner")
         .join(
             parsed_plans(plans).select("tenant_id", "event_type", "effective_at", "plan"),
             ["tenant_id", "event_type"],
