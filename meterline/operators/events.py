@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import json_fields as J
+from meterline.session import materialize
 
 _MEMBERS = ("event_id", "tenant_id", "type", "quantity", "resource_id", "timestamp", "metadata")
 
@@ -35,6 +36,8 @@ def spread(df: DataFrame) -> DataFrame:
     there are cores or more and are left alone; a small table stored as one
     file would otherwise be parsed by a single task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -166,6 +169,22 @@ def decode_log_values(log: DataFrame, check_resource: bool = True) -> DataFrame:
     )
 
 
+def typed_log(log: DataFrame, check_resource: bool = False) -> DataFrame:
+    """The log decoded once into a staged Parquet table (see :func:`typed_requests`)."""
+    return materialize(decode_log_values(log, check_resource=check_resource), "typed_event_log")
+
+
 def decoded_events(log: DataFrame, check_resource: bool = False) -> DataFrame:
     """Only the log records that decode, with their typed event columns."""
-    return decode_log_values(log, check_resource=check_resource).where("decoded").drop("decoded")
+    return typed_log(log, check_resource).where("decoded").drop("decoded")
+
+
+def typed_requests(requests: DataFrame) -> DataFrame:
+    """Requests typed once into a staged Parquet table under the work folder.
+
+    Every later step filters on the flags this produces. Filtering the parse
+    output directly would let the optimizer push the filter below the
+    projections and re-inline the JSON parse into each flag it tests; reading
+    the staged table parses each body exactly once and cuts the lineage.
+    """
+    return materialize(parse_request_bodies(requests), "typed_requests")

@@ -152,7 +152,7 @@ def append_usage_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
     in an earlier decodable record. Undecodable records are reported.
     """
     session.prepare(spark)
-    decoded = E.decode_log_values(read_event_log(spark, tables_dir), check_resource=True)
+    decoded = E.typed_log(read_event_log(spark, tables_dir), check_resource=True)
     out = out_dir or session.new_run_dir(spark, "append_usage_events")
     decoded.where(~F.col("decoded")).select("seq", "key", "value", "received_at").write.mode("overwrite").parquet(
         f"{out}/skipped_undecodable"
