@@ -31,14 +31,19 @@ def with_day(df: DataFrame, ts: str = "window_start") -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], sort_cols: list[str] | None = None) -> None:
     """Write a table by partition, keeping each tenant's rows together.
 
-    Rows are hash-partitioned by the partition columns and tenant, then sorted
-    within each task, so each output file holds whole tenants in order and
-    Parquet min/max statistics skip files for tenant lookups.
+    Rows are range-partitioned on the partition columns then the sort
+    columns, and sorted within each task. Each task therefore writes one
+    contiguous run of partition folders (few files per folder), a large
+    folder is still split over several tasks, and within a file each tenant's
+    rows are together and in order, so Parquet min/max statistics let tenant
+    and period lookups skip files and row groups. Only the partitions present
+    in ``df`` are replaced (dynamic partition overwrite).
     """
     sort_cols = sort_cols or []
+    order = partitions + sort_cols
     (
-        df.repartition(*[F.col(c) for c in partitions + sort_cols[:1]])
-        .sortWithinPartitions(*(partitions + sort_cols))
+        df.repartitionByRange(*[F.col(c) for c in order])
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)

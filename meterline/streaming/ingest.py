@@ -47,9 +47,11 @@ def _dedupe_key(horizon_us: int):
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(["received_at", "seq"], kind="stable")
         last = state.get[0] if state.exists else None
-        arrivals = rows["received_at"].astype("datetime64[us]").astype("int64").to_numpy()
+        arrivals = rows["received_at"].to_numpy(dtype="datetime64[us]").astype("int64")
         keep = []
         for t in arrivals:
             accept = last is None or t >= last + horizon_us
@@ -57,12 +59,11 @@ def _dedupe_key(horizon_us: int):
             if accept:
                 last = int(t)
         state.update((last,))
-        expire_ms = (last + horizon_us) // 1000
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(expire_ms, watermark + 1))
-        out = rows[keep]
-        if len(out):
-            yield out[EVENT_COLUMNS]
+        state.setTimeoutTimestamp(max((last + horizon_us) // 1000, state.getCurrentWatermarkMs() + 1))
+        if all(keep):
+            yield rows[EVENT_COLUMNS]
+        elif any(keep):
+            yield rows[keep][EVENT_COLUMNS]
 
     return dedupe
 
