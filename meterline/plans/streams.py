@@ -45,9 +45,8 @@ def ingest_events_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or session.new_run_dir(spark, "ingest_events_stream")
     glob = "usage_requests.parquet" if requests_dir is None else None
     source = S.request_stream(spark, requests_dir or tables_dir, glob, max_files_per_trigger)
-    for q in S.start(spark, source, out, f"{out}/_checkpoint"):
-        q.awaitTermination()
-    return spark.read.schema(S._output_schema()).parquet(f"{out}/accepted_events")
+    S.start_batches(spark, source, out, f"{out}/_checkpoint").awaitTermination()
+    return S.read_accepted(spark, out)
 
 
 def requests_to_aggregates_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,9 +61,10 @@ def requests_to_aggregates_stream(spark: SparkSession, tables_dir: str, out_dir:
     session.prepare(spark)
     out = out_dir or session.new_run_dir(spark, "requests_to_aggregates_stream")
     source = S.request_stream(spark, tables_dir, "usage_requests.parquet")
-    typing = S._file_sink(S.parse_request_bodies(source), f"{out}/typed", f"{out}/_checkpoint/typed", True, None)
-    typing.awaitTermination()
-    accepted = S.accepted_stream(S.typed_stream(spark, f"{out}/typed"))
+    S.start_batches(spark, source, f"{out}/ingestion", f"{out}/_checkpoint/ingestion").awaitTermination()
+    accepted = spark.readStream.schema(S._output_schema()).option("recursiveFileLookup", "true").parquet(
+        S.IngestTables(f"{out}/ingestion").accepted
+    )
     records = encode_events(accepted.withColumn("metadata", F.lit(None).cast("map<string,string>")))
     log_q = (
         records.writeStream.format("parquet").outputMode("append")

@@ -1,12 +1,22 @@
 """The ingestion job as a stream over arriving requests.
 
-Bodies are typed without state. Valid requests then go through a stateful
-deduplication keyed by ``(tenant_id, event_id)``: the state is the arrival
-time of the last accepted copy, a request is accepted when there is none or it
-arrives at least 24 h later, and the state is evicted once the arrival-time
-watermark passes 24 h after the last accepted copy. State and output are
-checkpointed together, so a stopped job resumes without losing or repeating
-events. Rejected requests go to a quarantine by a second, stateless query.
+The default runner (:func:`start_batches`) processes each micro-batch with
+``foreachBatch``. The dedup state is the accepted-events table itself: for the
+keys of a batch, the last accepted arrival within the preceding 24 h is looked
+up among accepted events, reading only the batch folders whose arrival range
+reaches into that horizon (older ones are never consulted again, which is the
+state's eviction). The batch is then deduplicated with the same exact level
+algorithm as the batch job, seeded with that carry. Output and state are one
+table written under the batch id, so a retried batch rewrites the same folder
+and the query's checkpoint commits it once. Everything runs in the JVM.
+
+:func:`start` is the alternative with Spark's per-key state
+(``applyInPandasWithState``): state is the arrival time of the last accepted
+copy and is evicted once the arrival-time watermark passes 24 h after it. It
+calls Python once per key and batch (and again to evict), so it suits modest
+key rates.
+
+Both assume requests reach the stream in arrival order, as a log delivers them.
 """
 
 from __future__ import annotations
@@ -20,8 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
+from meterline.operators import ingest as I
 from meterline.operators.events import parse_request_bodies
 from meterline.operators.ingest import DEDUP_HORIZON_SECONDS
+from meterline.sources.sinks import _exists
 from meterline.sources import schemas
 
 EVENT_COLUMNS = ["seq", "received_at", "tenant_id", "event_id", "event_type", "quantity", "resource_id", "occurred_at"]
@@ -144,3 +156,75 @@ def start(spark: SparkSession, requests: DataFrame, out_root: str, checkpoint_ro
     rejected = _file_sink(rejected_stream(typed_stream(spark, typed_dir)), f"{out_root}/quarantine",
                           f"{checkpoint_root}/quarantine", available_now, processing_time)
     return [typing, accepted, rejected]
+
+
+class IngestTables:
+    """Folders the batch-wise ingestion stream writes, under one root."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.typed = f"{self.root}/typed"
+        self.accepted = f"{self.root}/accepted_events"
+        self.quarantine = f"{self.root}/quarantine"
+        self.outcomes = f"{self.root}/outcomes"
+        self.index = f"{self.root}/batch_index"
+
+
+def _prior_accepted(spark: SparkSession, tables: IngestTables, batch_id: int, since, horizon_seconds: int):
+    """Last accepted arrival per key among earlier batches reaching the horizon."""
+    if since is None or not _exists(spark, tables.index):
+        return None
+    index = spark.read.parquet(tables.index).where(F.col("batch_id") < batch_id)
+    horizon_start = F.lit(since).cast("timestamp") - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
+    ids = [r["batch_id"] for r in index.where(F.col("max_received_at") >= horizon_start).select("batch_id").collect()]
+    paths = [f"{tables.accepted}/batch_id={b}" for b in ids if _exists(spark, f"{tables.accepted}/batch_id={b}")]
+    if not paths:
+        return None
+    return (
+        spark.read.schema(_output_schema()).parquet(*paths)
+        .where(F.col("received_at") >= horizon_start)
+        .groupBy("tenant_id", "event_id")
+        .agg(F.max("received_at").alias("last_accepted_at"))
+    )
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: IngestTables,
+                  horizon_seconds: int = DEDUP_HORIZON_SECONDS) -> None:
+    """Type, deduplicate and store one micro-batch of requests."""
+    from meterline import session
+
+    session.prepare(spark)
+    typed_path = f"{tables.typed}/batch_id={batch_id}"
+    parse_request_bodies(batch).write.mode("overwrite").parquet(typed_path)
+    typed = spark.read.parquet(typed_path)
+    bounds = typed.agg(
+        F.date_format(F.min("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),
+        F.max("received_at").alias("hi"),
+    ).first()
+    prior = _prior_accepted(spark, tables, batch_id, bounds["lo"], horizon_seconds)
+    outcomes = I.request_outcomes(None, horizon_seconds, prior=prior, typed=typed)
+    outcomes = session.materialize(outcomes, "ingest_batch_outcomes")
+    outcomes.select("seq", "received_at", "tenant_id", "event_id", "outcome").write.mode("overwrite").parquet(
+        f"{tables.outcomes}/batch_id={batch_id}"
+    )
+    I.quarantine(outcomes).write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
+    I.accepted_events(outcomes).select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
+        f"{tables.accepted}/batch_id={batch_id}"
+    )
+    spark.createDataFrame([(batch_id, bounds["hi"])], "batch_id long, max_received_at timestamp").write.mode(
+        "overwrite"
+    ).parquet(f"{tables.index}/part_batch_id={batch_id}")
+
+
+def start_batches(spark: SparkSession, requests: DataFrame, out_root: str, checkpoint: str,
+                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the ingestion stream (one ``foreachBatch`` query)."""
+    tables = IngestTables(out_root)
+    writer = requests.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, tables)).option(
+        "checkpointLocation", checkpoint
+    )
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_accepted(spark: SparkSession, out_root: str) -> DataFrame:
+    return spark.read.parquet(IngestTables(out_root).accepted).select(*EVENT_COLUMNS)

@@ -53,6 +53,19 @@ def test_aggregation_stream_restarts(spark, tmp_path):
 
 
 def test_ingestion_stream_restarts(spark, tmp_path):
+    session.prepare(spark)
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    files = split_in_arrival_order(f"{tables_dir}/usage_requests.parquet", str(tmp_path), 5)
+    source, out = str(tmp_path / "requests"), str(tmp_path / "out")
+    for upto in (2, 5):
+        stage(files, source, upto)
+        S.start_batches(spark, S.request_stream(spark, source, max_files_per_trigger=1), out, f"{out}/_checkpoint").awaitTermination()
+    assert_same(S.read_accepted(spark, out), duck(tables_dir), ingestion_sql.INGEST_EVENTS_SQL)
+    outcomes = spark.read.parquet(S.IngestTables(out).outcomes)
+    assert_same(outcomes, duck(tables_dir), ingestion_sql.INGEST_OUTCOMES_SQL)
+
+
+def test_per_key_state_stream_restarts(spark, tmp_path):
     session.prepare(spark)
     tables_dir = os.path.join(data_root(), "sf0.001")
     files = split_in_arrival_order(f"{tables_dir}/usage_requests.parquet", str(tmp_path), 4)
