@@ -107,12 +107,17 @@ def hold_out_future(decoded: DataFrame, max_future_skew_seconds: int = 60) -> Da
 def future_event_quarantine(
     spark: SparkSession, tables_dir: str, max_future_skew_seconds: int = 60, out_dir: str | None = None
 ) -> DataFrame:
-    """Records with event times too far ahead of arrival, held out of aggregation."""
-    q = future_events(_decoded(spark, tables_dir), max_future_skew_seconds).select(
+    """Records with event times too far ahead of arrival, held out of aggregation.
+
+    Writes the quarantined records and the aggregation input without them.
+    """
+    decoded = _decoded(spark, tables_dir)
+    q = future_events(decoded, max_future_skew_seconds).select(
         "seq", "tenant_id", "event_id", "occurred_at", "received_at", "skew_seconds"
     )
     out = out_dir or session.new_run_dir(spark, "future_event_quarantine")
     q.write.mode("overwrite").parquet(f"{out}/quarantine")
+    hold_out_future(decoded, max_future_skew_seconds).write.mode("overwrite").parquet(f"{out}/aggregation_input")
     return spark.read.parquet(f"{out}/quarantine")
 
 

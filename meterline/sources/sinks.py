@@ -97,21 +97,28 @@ def append_new(
 def append_drafts(spark: SparkSession, stored: DataFrame, invoices: DataFrame, out_path: str) -> DataFrame:
     """Store new invoices as drafts, skipping tenants that hold a draft already.
 
-    ``line_items`` is stored as a JSON array ('[]' when empty). The stored
-    rows are kept unchanged; the result is the invoices table after the run.
+    The invoices table is ``stored`` plus the drafts earlier runs appended to
+    ``out_path``, so running twice for one period adds no second draft.
+    ``line_items`` is stored as a JSON array ('[]' when empty). Returns the
+    invoices table after the run.
     """
-    drafts_held = stored.where(F.lower(F.trim("status")) == "draft").select("tenant_id", "period_start", "period_end")
-    new = (
-        invoices.join(drafts_held, ["tenant_id", "period_start", "period_end"], "left_anti")
-        .select(
-            "tenant_id",
-            "period_start",
-            "period_end",
-            "total_cents",
-            F.coalesce(F.to_json("line_items"), F.lit("[]")).alias("line_items"),
-            F.lit("draft").alias("status"),
-            F.current_timestamp().alias("created_at"),
-        )
+    if _exists(spark, out_path):
+        table = stored.unionByName(spark.read.parquet(out_path).select(*stored.columns))
+    else:
+        table = stored
+    keys = ["tenant_id", "period_start", "period_end"]
+    drafts_held = table.where(F.lower(F.trim("status")) == "draft").select(*keys)
+    new = invoices.join(drafts_held, keys, "left_anti").select(
+        "tenant_id",
+        "period_start",
+        "period_end",
+        "total_cents",
+        F.coalesce(F.to_json("line_items"), F.lit("[]")).alias("line_items"),
+        F.lit("draft").alias("status"),
+        F.current_timestamp().alias("created_at"),
     )
-    new.write.mode("append").parquet(out_path)
-    return stored.unionByName(spark.read.parquet(out_path))
+    # The new rows are computed from out_path itself, so stage them before appending.
+    staged = f"{out_path}_staging/run-{uuid.uuid4().hex[:12]}"
+    new.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("append").parquet(out_path)
+    return stored.unionByName(spark.read.parquet(out_path).select(*stored.columns))

@@ -100,3 +100,15 @@ def test_document_is_json(spark, tables, tmp_path):
     assert parsed["t1"]["total_cents"] == 6500 and len(parsed["t1"]["line_items"]) == 4
     assert parsed["t2"]["line_items"] is None
     assert parsed["t1"]["period_start"].startswith("2024-01-01T00:00:00")
+
+
+def test_closing_a_month_twice_adds_no_second_draft(spark, tables, tmp_path):
+    spark.createDataFrame([], schemas.INVOICES).write.parquet(f"{tables}/invoices.parquet")
+    out = str(tmp_path / "close")
+    first = billing.close_month_invoices(spark, tables, month="2024-01-15T00:00:00Z", out_dir=out)
+    drafts = {(r["tenant_id"], r["total_cents"]) for r in first.collect()}
+    # The whole month is billed, its last day included: 1250 + 2000 + 1250 + 2000 + 10 * 10.
+    assert drafts == {("t1", 6600), ("t2", 0)}
+    second = billing.close_month_invoices(spark, tables, month="2024-01-15T00:00:00Z", out_dir=out)
+    assert second.count() == 2
+    assert {r["line_items"] for r in second.collect() if r["tenant_id"] == "t2"} == {"[]"}
