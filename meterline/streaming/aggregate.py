@@ -29,8 +29,10 @@ from meterline.sources import schemas, sinks
 class AggregationTables:
     """Folders the aggregation stream writes, under one root."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, max_future_skew_seconds: int | None = None):
         self.root = root.rstrip("/")
+        self.max_future_skew_seconds = max_future_skew_seconds
+        self.future = f"{self.root}/future_quarantine"
         self.aggregates = f"{self.root}/usage_aggregates"
         self.late_events = f"{self.root}/late_events"
         self.quarantine = f"{self.root}/quarantine"
@@ -61,6 +63,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         f"{tables.quarantine}/batch_id={batch_id}"
     )
     decoded = staged.where("decoded").drop("decoded", "value", "key", "log_partition")
+    if tables.max_future_skew_seconds is not None:
+        # Optional: a record whose event time runs ahead of its arrival by more
+        # than the allowed skew would push the shared watermark forward for
+        # every tenant, so it is quarantined instead of aggregated.
+        limit = F.col("received_at") + F.expr(f"INTERVAL {int(tables.max_future_skew_seconds)} SECONDS")
+        decoded.where(F.col("occurred_at") > limit).write.mode("overwrite").parquet(
+            f"{tables.future}/batch_id={batch_id}"
+        )
+        decoded = decoded.where(F.col("occurred_at") <= limit)
     prior = _prior_max(spark, tables, batch_id)
     carry = F.lit(prior).cast("timestamp") if prior else None
     judged = session.materialize(L.classify(L.with_prior_max(decoded, carry=carry)), "aggregation_batch")
@@ -119,9 +130,10 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_future_skew_seconds: int | None = None,
 ) -> StreamingQuery:
     """Start the aggregation stream; its checkpoint holds the log position."""
-    tables = AggregationTables(root)
+    tables = AggregationTables(root, max_future_skew_seconds)
     writer = source.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, tables)).option(
         "checkpointLocation", checkpoint
     )

@@ -76,3 +76,19 @@ def test_per_key_state_stream_restarts(spark, tmp_path):
             q.awaitTermination()
     accepted = spark.read.schema(S._output_schema()).parquet(f"{out}/accepted_events")
     assert_same(accepted, duck(tables_dir), ingestion_sql.INGEST_EVENTS_SQL)
+
+
+def test_future_records_can_be_held_out(spark, tmp_path):
+    session.prepare(spark)
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    out = str(tmp_path / "out")
+    q = A.start(spark, A.log_stream(spark, tables_dir, "event_log.parquet"), out, f"{out}/_checkpoint",
+                max_future_skew_seconds=60)
+    q.awaitTermination()
+    held = spark.read.parquet(A.AggregationTables(out).future)
+    expected = duck(tables_dir).execute(aggregation_sql.FUTURE_EVENT_QUARANTINE_SQL).fetchall()
+    assert held.count() == len(expected)
+    counted = A.read_aggregates(spark, out).where("window_duration = '1 day'").groupBy().sum("event_count").first()[0]
+    decoded = duck(tables_dir).execute("WITH " + aggregation_sql._decoded(False) + " SELECT count(*) FROM decoded").fetchone()[0]
+    late = spark.read.parquet(A.AggregationTables(out).late_events).where("window_duration = '1 day'").count()
+    assert counted + late + held.count() == decoded
