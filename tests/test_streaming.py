@@ -92,3 +92,29 @@ def test_future_records_can_be_held_out(spark, tmp_path):
     decoded = duck(tables_dir).execute("WITH " + aggregation_sql._decoded(False) + " SELECT count(*) FROM decoded").fetchone()[0]
     late = spark.read.parquet(A.AggregationTables(out).late_events).where("window_duration = '1 day'").count()
     assert counted + late + held.count() == decoded
+
+
+def test_native_watermark_stream_matches_batch_on_ordered_input(spark, tmp_path):
+    from meterline.plans import aggregation
+    from meterline.streaming import native as N
+
+    session.prepare(spark)
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    # Records in event-time order never trail the watermark, so nothing is dropped.
+    events = spark.read.parquet(f"{tables_dir}/event_log.parquet")
+    ordered = str(tmp_path / "ordered")
+    os.makedirs(ordered)
+    table = pq.read_table(f"{tables_dir}/event_log.parquet")
+    decoded = {r["seq"]: r["occurred_at"] for r in aggregation._decoded(spark, tables_dir).select("seq", "occurred_at").collect()}
+    rows = [r for r in table.to_pylist() if r["seq"] in decoded]
+    rows.sort(key=lambda r: decoded[r["seq"]])
+    import pyarrow as pa
+
+    for i in range(0, len(rows), 100):
+        path = os.path.join(ordered, f"part-{i:06d}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows[i:i + 100], schema=table.schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = str(tmp_path / "out")
+    for q in N.start(spark, A.log_stream(spark, ordered, max_files_per_trigger=1), out, f"{out}/_checkpoint"):
+        q.awaitTermination()
+    assert_same(N.latest_totals(spark, out), duck(tables_dir), aggregation_sql.USAGE_ALL_GRAINS_SQL)
