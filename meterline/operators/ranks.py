@@ -6,7 +6,9 @@ globally by ``(group, value)``; range partitioning splits a large group over
 several tasks. A row's rank inside its group is then the number of the
 group's rows in earlier partitions (from a small per-partition count table)
 plus its position inside its own partition. The value at rank
-``ceil(p * n)`` is the nearest-rank ``p``-th percentile.
+``ceil(p * n)`` is the nearest-rank ``p``-th percentile. The sorted, stamped
+rows are checkpointed (reliably, under the checkpoint directory) so that the
+per-partition counts and the rows they offset come from one computation.
 """
 
 from __future__ import annotations
@@ -17,9 +19,18 @@ from pyspark.sql import functions as F
 
 def ranked(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Add ``_rank`` (1-based, by ``value`` ascending) and ``_n`` within each group."""
-    sorted_rows = df.select(*group, value).sort(*group, value).withColumn(
-        "_pid", F.spark_partition_id()
-    ).withColumn("_mid", F.monotonically_increasing_id())
+    from meterline.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    # Partition ids and positions are stamped as data and checkpointed, so the
+    # two uses below read the same rows whatever the planner does with the sort.
+    sorted_rows = (
+        df.select(*group, value)
+        .sort(*group, value)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     per_part = sorted_rows.groupBy(*group, "_pid").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first_mid")
     )
