@@ -101,10 +101,6 @@ def is_object_of_strings(kind: Column) -> Column:
     return F.coalesce(shape.rlike(_STRING_OBJECT), F.lit(False))
 
 
-def is_string_object(member: Column) -> Column:
-    """True for a JSON object whose values are all strings (or JSON null)."""
-    return is_object_of_strings(json_kind(member))
-
 
 def is_zero_time(ts: Column) -> Column:
     return F.unix_micros(ts) == F.lit(ZERO_TIME_MICROS)

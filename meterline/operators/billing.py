@@ -19,11 +19,6 @@ from meterline.functions import windows as W
 from meterline.sources import schemas
 
 
-def month_start(ts: Column) -> Column:
-    """Midnight UTC on the first of the instant's month."""
-    return F.date_trunc("month", ts)
-
-
 def ts_lit(value) -> Column:
     """A timestamp literal from a datetime or an ISO-8601 string."""
     if isinstance(value, Column):

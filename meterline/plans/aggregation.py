@@ -13,7 +13,7 @@ from meterline.operators import lateness as L
 from meterline.operators import ranks
 from meterline.operators import usage as U
 from meterline.sources import sinks
-from meterline.sources.tables import read_event_log, read_table, table_path
+from meterline.sources.tables import read_event_log, table_path
 
 EVENT_COLUMNS = ["tenant_id", "event_id", "event_type", "quantity", "resource_id", "occurred_at"]
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the stored-invoice jobs, used by the tests."""
 
-from meterline.plans.billing_sql import _DAILY, _PLANS, _priced
+from meterline.plans.billing_sql import _DAILY, _PLANS
 
 _INV = """
 inv AS (

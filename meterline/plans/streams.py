@@ -62,7 +62,7 @@ def requests_to_aggregates_stream(spark: SparkSession, tables_dir: str, out_dir:
     out = out_dir or session.new_run_dir(spark, "requests_to_aggregates_stream")
     source = S.request_stream(spark, tables_dir, "usage_requests.parquet")
     S.start_batches(spark, source, f"{out}/ingestion", f"{out}/_checkpoint/ingestion").awaitTermination()
-    accepted = spark.readStream.schema(S._output_schema()).option("recursiveFileLookup", "true").parquet(
+    accepted = spark.readStream.schema(S.accepted_schema()).option("recursiveFileLookup", "true").parquet(
         S.IngestTables(f"{out}/ingestion").accepted
     )
     records = encode_events(accepted.withColumn("metadata", F.lit(None).cast("map<string,string>")))

@@ -17,7 +17,7 @@ AGGREGATE_KEY = ["tenant_id", "event_type", "window_start", "window_duration"]
 AGGREGATE_PARTITIONS = ["window_duration", "day"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -68,9 +68,9 @@ def upsert(
     """
     batch_id = batch_id or uuid.uuid4().hex
     staging = f"{table_path.rstrip('/')}_staging/batch={batch_id}"
-    if not _exists(spark, f"{staging}/_SUCCESS"):
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
         touched = new_rows.select(*partitions).distinct()
-        if _exists(spark, table_path):
+        if path_exists(spark, table_path):
             stored = spark.read.parquet(table_path).join(touched, partitions, "left_semi")
             kept = stored.join(new_rows.select(*key), key, "left_anti")
             merged = kept.unionByName(new_rows.select(*stored.columns))
@@ -102,7 +102,7 @@ def append_drafts(spark: SparkSession, stored: DataFrame, invoices: DataFrame, o
     ``line_items`` is stored as a JSON array ('[]' when empty). Returns the
     invoices table after the run.
     """
-    if _exists(spark, out_path):
+    if path_exists(spark, out_path):
         table = stored.unionByName(spark.read.parquet(out_path).select(*stored.columns))
     else:
         table = stored

@@ -42,7 +42,7 @@ class AggregationTables:
 
 
 def _prior_max(spark: SparkSession, tables: AggregationTables, batch_id: int):
-    if not sinks._exists(spark, tables.state):
+    if not sinks.path_exists(spark, tables.state):
         return None
     row = (
         spark.read.parquet(tables.state)
@@ -87,7 +87,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         F.count(F.lit(1)).alias("event_count"),
         F.max(F.col("class") == "late_update").alias("late_update"),
     )
-    if sinks._exists(spark, tables.aggregates):
+    if sinks.path_exists(spark, tables.aggregates):
         stored = spark.read.parquet(tables.aggregates).join(
             partial.select(*sinks.AGGREGATE_KEY), sinks.AGGREGATE_KEY, "left_semi"
         )

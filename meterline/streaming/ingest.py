@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from meterline.operators import ingest as I
 from meterline.operators.events import parse_request_bodies
 from meterline.operators.ingest import DEDUP_HORIZON_SECONDS
-from meterline.sources.sinks import _exists
+from meterline.sources.sinks import path_exists
 from meterline.sources import schemas
 
 EVENT_COLUMNS = ["seq", "received_at", "tenant_id", "event_id", "event_type", "quantity", "resource_id", "occurred_at"]
@@ -41,7 +41,7 @@ STATE_SCHEMA = StructType([StructField("last_accepted_us", LongType(), False)])
 ARRIVAL_DISORDER = "1 hour"
 
 
-def _output_schema() -> StructType:
+def accepted_schema() -> StructType:
     by_name = {f.name: f for f in schemas.EVENT.fields}
     fields = [
         StructField("seq", LongType(), True),
@@ -110,7 +110,7 @@ def accepted_stream(typed: DataFrame, horizon_seconds: int = DEDUP_HORIZON_SECON
         .groupBy("tenant_id", "event_id")
         .applyInPandasWithState(
             _dedupe_key(horizon_seconds * 1_000_000),
-            outputStructType=_output_schema(),
+            outputStructType=accepted_schema(),
             stateStructType=STATE_SCHEMA,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
@@ -129,7 +129,7 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, processing_time: str | None):
+def file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, processing_time: str | None):
     writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option(
         "checkpointLocation", checkpoint
     )
@@ -147,13 +147,13 @@ def start(spark: SparkSession, requests: DataFrame, out_root: str, checkpoint_ro
     """
     out_root, checkpoint_root = out_root.rstrip("/"), checkpoint_root.rstrip("/")
     typed_dir = f"{out_root}/typed"
-    typing = _file_sink(parse_request_bodies(requests), typed_dir, f"{checkpoint_root}/typed",
+    typing = file_sink(parse_request_bodies(requests), typed_dir, f"{checkpoint_root}/typed",
                         available_now, processing_time)
     if available_now:
         typing.awaitTermination()
-    accepted = _file_sink(accepted_stream(typed_stream(spark, typed_dir)), f"{out_root}/accepted_events",
+    accepted = file_sink(accepted_stream(typed_stream(spark, typed_dir)), f"{out_root}/accepted_events",
                           f"{checkpoint_root}/accepted", available_now, processing_time)
-    rejected = _file_sink(rejected_stream(typed_stream(spark, typed_dir)), f"{out_root}/quarantine",
+    rejected = file_sink(rejected_stream(typed_stream(spark, typed_dir)), f"{out_root}/quarantine",
                           f"{checkpoint_root}/quarantine", available_now, processing_time)
     return [typing, accepted, rejected]
 
@@ -172,16 +172,16 @@ class IngestTables:
 
 def _prior_accepted(spark: SparkSession, tables: IngestTables, batch_id: int, since, horizon_seconds: int):
     """Last accepted arrival per key among earlier batches reaching the horizon."""
-    if since is None or not _exists(spark, tables.index):
+    if since is None or not path_exists(spark, tables.index):
         return None
     index = spark.read.parquet(tables.index).where(F.col("batch_id") < batch_id)
     horizon_start = F.lit(since).cast("timestamp") - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
     ids = [r["batch_id"] for r in index.where(F.col("max_received_at") >= horizon_start).select("batch_id").collect()]
-    paths = [f"{tables.accepted}/batch_id={b}" for b in ids if _exists(spark, f"{tables.accepted}/batch_id={b}")]
+    paths = [f"{tables.accepted}/batch_id={b}" for b in ids if path_exists(spark, f"{tables.accepted}/batch_id={b}")]
     if not paths:
         return None
     return (
-        spark.read.schema(_output_schema()).parquet(*paths)
+        spark.read.schema(accepted_schema()).parquet(*paths)
         .where(F.col("received_at") >= horizon_start)
         .groupBy("tenant_id", "event_id")
         .agg(F.max("received_at").alias("last_accepted_at"))

@@ -74,7 +74,7 @@ def test_per_key_state_stream_restarts(spark, tmp_path):
         stage(files, source, upto)
         for q in S.start(spark, S.request_stream(spark, source, max_files_per_trigger=1), out, f"{out}/_checkpoint"):
             q.awaitTermination()
-    accepted = spark.read.schema(S._output_schema()).parquet(f"{out}/accepted_events")
+    accepted = spark.read.schema(S.accepted_schema()).parquet(f"{out}/accepted_events")
     assert_same(accepted, duck(tables_dir), ingestion_sql.INGEST_EVENTS_SQL)
 
 
