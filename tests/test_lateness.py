@@ -78,3 +78,21 @@ def test_grains_are_epoch_aligned(spark):
     assert rows["1 minute"] == (DAY + dt.timedelta(minutes=59), DAY + dt.timedelta(hours=1))
     assert rows["1 hour"] == (DAY, DAY + dt.timedelta(hours=1))
     assert rows["1 day"] == (DAY, DAY + dt.timedelta(days=1))
+
+
+def test_hot_minute_is_split_and_stays_exact(spark):
+    # Many records in one arrival minute (and many at one instant), against a plain loop.
+    rows = []
+    for i in range(600):
+        arrival = DAY + dt.timedelta(microseconds=(i // 50) * 1000)
+        event = DAY + dt.timedelta(seconds=(i * 7919) % 4000)
+        rows.append((i, arrival, "t", "x", 1.0, event))
+    rows += [(1000 + i, DAY + dt.timedelta(minutes=5, seconds=i), "t", "x", 1.0, DAY + dt.timedelta(seconds=i)) for i in range(5)]
+    df = spark.createDataFrame(
+        rows, "seq long, received_at timestamp, tenant_id string, event_type string, quantity double, occurred_at timestamp"
+    )
+    got = {r["seq"]: r["watermark_at"] for r in L.with_prior_max(df, max_bucket_rows=40).collect()}
+    best = None
+    for seq, _, _, _, _, event in sorted(rows, key=lambda r: (r[1], r[0])):
+        assert got[seq] == best
+        best = event if best is None else max(best, event)
