@@ -216,3 +216,33 @@ def close_month_invoices(spark: SparkSession, tables_dir: str, month=None, out_d
     stored = read_table(spark, tables_dir, "invoices")
     out = out_dir or session.new_run_dir(spark, "close_month_invoices")
     return sinks.append_drafts(spark, stored, invoices, f"{out}/invoices")
+
+
+def plan_change_impact(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Month-to-date cost of each tenant and type under each of its plan versions.
+
+    Every daily row of the period is priced under every version on its own
+    (the billing rules, one version at a time), so a pricing review can see
+    what the month would cost under an older or a scheduled version.
+    ``in_force`` marks the version in force at ``as_of``.
+    """
+    usage, tenants, plans, _, end = _month_to_date(spark, tables_dir, as_of)
+    priced = B.priced_rows(usage, tenants, plans)
+    per_version = priced.groupBy("tenant_id", "event_type", "effective_at").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("pricing_error")).alias("unpriced_days"),
+        F.try_sum(F.when(~F.col("pricing_error"), F.col("total_cents"))).alias("total_cents"),
+    )
+    latest_started = (
+        plans.where(F.col("effective_at") <= lit_ts(end))
+        .groupBy("tenant_id", "event_type")
+        .agg(F.max("effective_at").alias("_current"))
+    )
+    return (
+        per_version.join(latest_started, ["tenant_id", "event_type"], "left")
+        .select(
+            "tenant_id", "event_type", "effective_at", "days", "unpriced_days",
+            F.coalesce("total_cents", F.lit(0).cast("long")).alias("total_cents"),
+            F.coalesce(F.col("effective_at") == F.col("_current"), F.lit(False)).alias("in_force"),
+        )
+    )

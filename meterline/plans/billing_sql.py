@@ -229,3 +229,19 @@ SELECT tenant_id, event_type, effective_at AT TIME ZONE 'UTC' AS valid_from,
   effective_at > now() AS is_future, config
 FROM pricing_plans WINDOW w AS (PARTITION BY tenant_id, event_type ORDER BY effective_at)
 """
+
+PLAN_CHANGE_IMPACT_SQL = _MTD + """,
+per_version AS (
+  SELECT tenant_id, event_type, effective_at, count(*)::BIGINT AS days,
+         count(*) FILTER (WHERE total_cents IS NULL)::BIGINT AS unpriced_days,
+         coalesce(sum(total_cents), 0)::BIGINT AS total_cents
+  FROM priced GROUP BY 1, 2, 3
+),
+current_version AS (
+  SELECT p.tenant_id, p.event_type, max(p.effective_at AT TIME ZONE 'UTC') AS cur
+  FROM pricing_plans p, period pr WHERE p.effective_at AT TIME ZONE 'UTC' <= pr.period_end GROUP BY 1, 2
+)
+SELECT v.tenant_id, v.event_type, v.effective_at, v.days, v.unpriced_days, v.total_cents,
+       coalesce(v.effective_at = c.cur, false) AS in_force
+FROM per_version v LEFT JOIN current_version c USING (tenant_id, event_type)
+"""

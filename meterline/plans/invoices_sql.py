@@ -94,3 +94,15 @@ SELECT l.tenant_id, l.period_start, l.stored_cents, coalesce(r.cents, 0)::BIGINT
 FROM latest l LEFT JOIN recomputed r USING (tenant_id, period_start)
 WHERE l.stored_cents <> coalesce(r.cents, 0)
 """
+
+INVOICE_HISTORY_SQL = "WITH " + _INV + """,
+n AS (SELECT *, lower(trim(status)) AS s FROM inv),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, period_start
+    ORDER BY created_at DESC, (s = 'finalized') DESC, total_cents DESC) AS rk
+  FROM n WHERE s <> 'void'
+),
+in_force AS (SELECT tenant_id, period_start, period_end, s AS status, total_cents FROM ranked WHERE rk = 1)
+SELECT *, lag(total_cents) OVER w AS previous_cents, total_cents - lag(total_cents) OVER w AS change_cents
+FROM in_force WINDOW w AS (PARTITION BY tenant_id ORDER BY period_start)
+"""
