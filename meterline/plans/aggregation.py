@@ -177,7 +177,10 @@ def aggregate_hourly_batches(spark: SparkSession, tables_dir: str, out_dir: str
     all earlier batches reaches its window end plus 330 s. The final totals of
     batch-by-batch upserts equal one aggregation of the counted records, so
     the replay is computed in one pass; the per-batch maxima (the state each
-    batch hands to the next) and the dropped records are written too.
+    batch hands to the next) and the dropped records are written too. The
+    literal replay, upserting after every batch, is the aggregation stream
+    with ``per_record=False`` over the log split into hourly files; both give
+    the same table.
     """
     events = _decoded(spark, tables_dir).select("seq", "received_at", *EVENT_COLUMNS)
     hour = F.date_trunc("hour", "received_at")

@@ -29,9 +29,10 @@ from meterline.sources import schemas, sinks
 class AggregationTables:
     """Folders the aggregation stream writes, under one root."""
 
-    def __init__(self, root: str, max_future_skew_seconds: int | None = None):
+    def __init__(self, root: str, max_future_skew_seconds: int | None = None, per_record: bool = True):
         self.root = root.rstrip("/")
         self.max_future_skew_seconds = max_future_skew_seconds
+        self.per_record = per_record
         self.future = f"{self.root}/future_quarantine"
         self.aggregates = f"{self.root}/usage_aggregates"
         self.late_events = f"{self.root}/late_events"
@@ -74,7 +75,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         decoded = decoded.where(F.col("occurred_at") <= limit)
     prior = _prior_max(spark, tables, batch_id)
     carry = F.lit(prior).cast("timestamp") if prior else None
-    judged = session.materialize(L.classify(L.with_prior_max(decoded, carry=carry)), "aggregation_batch")
+    if tables.per_record:
+        with_max = L.with_prior_max(decoded, carry=carry)
+    else:
+        # Batch rule: every record of the batch is judged against earlier batches only.
+        with_max = decoded.withColumn("watermark_at", carry if carry is not None else F.lit(None).cast("timestamp"))
+    judged = session.materialize(L.classify(with_max), "aggregation_batch")
 
     judged.where(F.col("class") == "too_late").select(
         "seq", "tenant_id", "event_id", "event_type", "quantity", "occurred_at", "received_at", "window_end",
@@ -131,9 +137,14 @@ def start(
     available_now: bool = True,
     processing_time: str | None = None,
     max_future_skew_seconds: int | None = None,
+    per_record: bool = True,
 ) -> StreamingQuery:
-    """Start the aggregation stream; its checkpoint holds the log position."""
-    tables = AggregationTables(root, max_future_skew_seconds)
+    """Start the aggregation stream; its checkpoint holds the log position.
+
+    With ``per_record=False`` a record is judged against the largest event
+    time of earlier batches only, the rule of a job replayed in batches.
+    """
+    tables = AggregationTables(root, max_future_skew_seconds, per_record)
     writer = source.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, tables)).option(
         "checkpointLocation", checkpoint
     )

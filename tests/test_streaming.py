@@ -118,3 +118,50 @@ def test_native_watermark_stream_matches_batch_on_ordered_input(spark, tmp_path)
     for q in N.start(spark, A.log_stream(spark, ordered, max_files_per_trigger=1), out, f"{out}/_checkpoint"):
         q.awaitTermination()
     assert_same(N.latest_totals(spark, out), duck(tables_dir), aggregation_sql.USAGE_ALL_GRAINS_SQL)
+
+
+def test_hourly_replay_through_the_stream_equals_one_pass(spark, tmp_path):
+    import datetime as dt
+    import json
+    import random
+
+    import pyarrow as pa
+
+    from meterline.plans import aggregation
+    from meterline.sources import schemas
+    from tests.helpers import spark_rows
+
+    session.prepare(spark)
+    # A made-up log: 6 arrival hours, event times up to 3 hours behind or 2 minutes ahead.
+    rng = random.Random(3)
+    start = dt.datetime(2025, 11, 3, 8, 0, 0)
+    rows = []
+    for i in range(240):
+        arrival = start + dt.timedelta(seconds=90 * i)
+        event = arrival - dt.timedelta(seconds=rng.choice([0, 5, 40, 200, 400, 4000, 11000, -120]))
+        value = json.dumps({"event_id": f"e{i % 200}", "tenant_id": f"t{i % 3}", "type": "api",
+                            "quantity": rng.choice([1, 2.5, -1]), "timestamp": event.isoformat() + "Z"})
+        rows.append({"seq": i, "log_partition": i % 4, "key": f"t{i % 3}", "value": value, "received_at": arrival})
+    schema = pa.schema([("seq", pa.int64()), ("log_partition", pa.int32()), ("key", pa.string()),
+                        ("value", pa.string()), ("received_at", pa.timestamp("us", tz="UTC"))])
+    by_hour = {}
+    for r in rows:
+        by_hour.setdefault(r["received_at"].hour, []).append(r)
+    source = tmp_path / "hourly"
+    source.mkdir()
+    for i, (_, part) in enumerate(sorted(by_hour.items())):
+        path = str(source / f"hour-{i:02d}.parquet")
+        pq.write_table(pa.Table.from_pylist(part, schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    whole = tmp_path / "tables"
+    whole.mkdir()
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), str(whole / "event_log.parquet"))
+    out = str(tmp_path / "out")
+    q = A.start(spark, A.log_stream(spark, str(source), max_files_per_trigger=1), out, f"{out}/_checkpoint",
+                per_record=False)
+    q.awaitTermination()
+    replayed = A.read_aggregates(spark, out).drop("updated_at")
+    one_pass = aggregation.aggregate_hourly_batches(spark, str(whole))
+    assert spark_rows(replayed) == spark_rows(one_pass)
+    late = spark.read.parquet(A.AggregationTables(out).late_events)
+    assert late.count() > 0 and len(by_hour) == 6
