@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # JSON number types as ``schema_of_variant`` names them.
 NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 # RFC 3339 date-time with a zone: upper-case T and Z, optional fraction.
 RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
@@ -56,7 +56,7 @@ def is_number(member: Column) -> Column:
 
 
 def is_integer(member: Column) -> Column:
-    return json_kind(member).rlike(_INTEGER)
+    return json_kind(member).rlike(INTEGER)
 
 
 def as_string(member: Column) -> Column:

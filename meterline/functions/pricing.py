@@ -18,7 +18,7 @@ range is a pricing error, as is an invalid config.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import json_fields as J
@@ -27,8 +27,12 @@ from meterline.sources import schemas
 PLAN_TYPES = ("per_request", "tiered", "seat_based")
 
 
+def _integer_or_absent_kind(kind: Column) -> Column:
+    return kind.isNull() | (kind == "VOID") | F.coalesce(kind.rlike(J.INTEGER), F.lit(False))
+
+
 def _integer_or_absent(member: Column) -> Column:
-    return ~J.present(member) | F.coalesce(J.is_integer(member), F.lit(False))
+    return _integer_or_absent_kind(J.json_kind(member))
 
 
 def _tier_ok(x: Column) -> Column:
@@ -90,6 +94,50 @@ def parse_config(config: Column) -> Column:
     )
 
 
+_PLAN_MEMBERS = ("type", "unit_price_cents", "seat_price_cents", "tiers")
+
+
+def typed_plans(plans: DataFrame, config: str = "config") -> DataFrame:
+    """Add ``plan``: each config typed once, as :func:`parse_config` describes.
+
+    Members and their JSON types are extracted once as columns and the
+    validity check is computed once, then referenced by every field of the
+    result, so no check is evaluated twice per row.
+    """
+    df = plans.withColumn("_pv", J.parse(F.col(config)))
+    df = df.select("*", J.json_kind(F.col("_pv")).alias("_pkind"),
+                   *[J.field(F.col("_pv"), m).alias(f"_pm_{m}") for m in _PLAN_MEMBERS])
+    df = df.select("*", *[J.json_kind(F.col(f"_pm_{m}")).alias(f"_pk_{m}") for m in _PLAN_MEMBERS])
+    kt, kti = F.col("_pk_type"), F.col("_pk_tiers")
+    type_str = F.when(kt == "STRING", J.as_string(F.col("_pm_type")))
+    tier_list = F.try_variant_get(F.col("_pm_tiers"), "$", "array<variant>")
+    tiers_absent = kti.isNull() | (kti == "VOID")
+    tiers_ok = tiers_absent | F.coalesce(kti.startswith("ARRAY<") & F.forall(tier_list, _tier_ok), F.lit(False))
+    error = (
+        F.when(F.col("_pv").isNull(), F.lit("not_json"))
+        .when(~F.col("_pkind").startswith("OBJECT<"), F.lit("not_an_object"))
+        .when(type_str.isNull(), F.lit("missing_type"))
+        .when(~type_str.isin(*PLAN_TYPES), F.lit("unknown_type"))
+        .when(~_integer_or_absent_kind(F.col("_pk_unit_price_cents")), F.lit("bad_unit_price_cents"))
+        .when(~_integer_or_absent_kind(F.col("_pk_seat_price_cents")), F.lit("bad_seat_price_cents"))
+        .when(~tiers_ok, F.lit("bad_tiers"))
+    )
+    df = df.withColumn("_perror", error).withColumn("_ptype", type_str)
+    valid = F.col("_perror").isNull()
+    zero = F.lit(0).cast("long")
+    tiers = F.when(tiers_absent, F.array().cast(schemas.TIERS)).otherwise(F.transform(tier_list, _tier))
+    plan = F.struct(
+        valid.alias("valid"),
+        F.when(valid, F.col("_ptype")).alias("plan_type"),
+        F.when(valid, F.coalesce(J.as_long(F.col("_pm_unit_price_cents")), zero)).alias("unit_price_cents"),
+        F.when(valid, F.coalesce(J.as_long(F.col("_pm_seat_price_cents")), zero)).alias("seat_price_cents"),
+        F.when(valid, tiers).alias("tiers"),
+        F.col("_perror").alias("error"),
+    )
+    internal = [c for c in df.columns if c.startswith(("_pv", "_pkind", "_pm_", "_pk_", "_perror", "_ptype"))]
+    return df.withColumn("plan", plan).drop(*internal)
+
+
 def to_long(x: Column) -> Column:
     """Cut a double toward zero into a 64-bit integer; null when out of range."""
     return x.try_cast("long")

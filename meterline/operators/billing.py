@@ -33,7 +33,9 @@ def usage_in_period(daily: DataFrame, period_start, period_end) -> DataFrame:
 
 def parsed_plans(plans: DataFrame) -> DataFrame:
     """Plans with their config typed once, before any join to usage."""
-    return plans.withColumn("plan", P.parse_config(F.col("config")))
+    from meterline.operators.events import spread
+
+    return P.typed_plans(spread(plans))
 
 
 def conform_seats(tenants: DataFrame) -> DataFrame:
@@ -203,10 +205,11 @@ def priced_in_force(daily: DataFrame, tenants: DataFrame, plans: DataFrame) -> D
     After the equi-join on tenant and type the version ranges are a filter;
     one key has few versions, so the equi-join does the work.
     """
-    versions = plan_versions(plans, F.current_timestamp()).select(
-        "tenant_id", "event_type", "valid_from", "valid_to", F.col("valid_from").alias("effective_at"),
-        P.parse_config(F.col("config")).alias("plan"),
-    )
+    versions = parsed_plans(
+        plan_versions(plans, F.current_timestamp()).select(
+            "tenant_id", "event_type", "valid_from", "valid_to", F.col("valid_from").alias("effective_at"), "config"
+        )
+    ).drop("config")
     joined = (
         daily.select("tenant_id", "event_type", "window_start", "window_end", "total_quantity")
         .join(conform_seats(tenants), "tenant_id", "inner")

@@ -91,3 +91,15 @@ def test_tier_fold_matches_loop(spark, tiers, qs):
     got = priced(spark, [(config, q, None) for q in qs]).collect()
     for row, q in zip(got, qs):
         assert row["total"] == reference_tiered(tiers, q)
+
+
+def test_staged_typing_equals_column_typing(spark):
+    import os
+
+    from tests.conftest import data_root
+    from tests.helpers import spark_rows
+
+    plans = spark.read.parquet(os.path.join(data_root(), "sf0.01", "pricing_plans.parquet"))
+    staged = P.typed_plans(plans).select("tenant_id", "event_type", "effective_at", "plan")
+    inline = plans.select("tenant_id", "event_type", "effective_at", P.parse_config(F.col("config")).alias("plan"))
+    assert spark_rows(staged) == spark_rows(inline)
