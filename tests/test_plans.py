@@ -46,3 +46,17 @@ def test_batch_jobs_use_no_python_udfs(spark):
 def test_lookup_pushes_tenant_filter(spark):
     text = plan_text(tables.find_events(spark, os.path.join(data_root(), "sf0.001"), tenant_id="t-x"))
     assert "EqualTo(tenant_id,t-x)" in text
+
+
+def test_upsert_reads_only_touched_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from meterline.sources import sinks
+    from meterline.sources.tables import read_table
+
+    stored = sinks.with_day(read_table(spark, os.path.join(data_root(), "sf0.001"), "usage_aggregates"))
+    table = str(tmp_path / "aggregates")
+    sinks.write_partitioned(stored, table, sinks.AGGREGATE_PARTITIONS, ["tenant_id"])
+    touched = stored.where(F.col("window_duration") == "1 day").limit(3).select(*sinks.AGGREGATE_PARTITIONS).distinct()
+    read = spark.read.parquet(table).join(touched, sinks.AGGREGATE_PARTITIONS, "left_semi")
+    assert "dynamicpruningexpression" in plan_text(read)
