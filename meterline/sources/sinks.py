@@ -18,6 +18,7 @@ AGGREGATE_PARTITIONS = ["window_duration", "day"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,6 +26,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def with_day(df: DataFrame, ts: str = "window_start") -> DataFrame:
+    """Add ``day``, the UTC date of ``ts``, the table's second partition column."""
     return df.withColumn("day", F.to_date(ts))
 
 
