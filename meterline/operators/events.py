@@ -169,9 +169,18 @@ def decode_log_values(log: DataFrame, check_resource: bool = True) -> DataFrame:
     )
 
 
+def keep_raw_for_rejects(typed: DataFrame, raw: str, rejected) -> DataFrame:
+    """Keep the raw JSON text only on rows that go to a quarantine."""
+    return typed.withColumn(raw, F.when(rejected, F.col(raw)))
+
+
 def typed_log(log: DataFrame, check_resource: bool = False) -> DataFrame:
-    """The log decoded once into a staged Parquet table (see :func:`typed_requests`)."""
-    return materialize(decode_log_values(log, check_resource=check_resource), "typed_event_log")
+    """The log decoded once into a staged Parquet table (see :func:`typed_requests`).
+
+    The raw value is kept only for records that do not decode.
+    """
+    decoded = decode_log_values(log, check_resource=check_resource)
+    return materialize(keep_raw_for_rejects(decoded, "value", ~F.col("decoded")), "typed_event_log")
 
 
 def decoded_events(log: DataFrame, check_resource: bool = False) -> DataFrame:
@@ -185,6 +194,9 @@ def typed_requests(requests: DataFrame) -> DataFrame:
     Every later step filters on the flags this produces. Filtering the parse
     output directly would let the optimizer push the filter below the
     projections and re-inline the JSON parse into each flag it tests; reading
-    the staged table parses each body exactly once and cuts the lineage.
+    the staged table parses each body exactly once and cuts the lineage. The
+    raw body is kept only for rejected requests, which the quarantine needs.
     """
-    return materialize(parse_request_bodies(requests), "typed_requests")
+    parsed = parse_request_bodies(requests)
+    rejected = F.col("malformed") | F.col("missing_field")
+    return materialize(keep_raw_for_rejects(parsed, "body", rejected), "typed_requests")

@@ -28,9 +28,9 @@ def decode_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     session.prepare(spark)
     decoded = E.decode_log_values(read_event_log(spark, tables_dir), check_resource=True)
     out = out_dir or session.new_run_dir(spark, "decode_event_log")
-    decoded.withColumn("status", F.when(F.col("decoded"), F.lit("ok")).otherwise(F.lit("undecodable"))).drop(
-        "decoded"
-    ).write.mode("overwrite").parquet(f"{out}/decoded")
+    E.keep_raw_for_rejects(decoded, "value", ~F.col("decoded")).withColumn(
+        "status", F.when(F.col("decoded"), F.lit("ok")).otherwise(F.lit("undecodable"))
+    ).drop("decoded").write.mode("overwrite").parquet(f"{out}/decoded")
     stored = spark.read.parquet(f"{out}/decoded")
     stored.where(F.col("status") == "undecodable").select(
         "seq", "key", "value", "received_at"

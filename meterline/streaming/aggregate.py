@@ -58,7 +58,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
     """Judge, total and upsert one micro-batch of log records."""
     session.prepare(spark)
     staged_path = f"{tables.batches}/batch_id={batch_id}"
-    E.decode_log_values(batch, check_resource=False).write.mode("overwrite").parquet(staged_path)
+    decoded_batch = E.decode_log_values(batch, check_resource=False)
+    E.keep_raw_for_rejects(decoded_batch, "value", ~F.col("decoded")).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     staged.where(~F.col("decoded")).select("seq", "key", "value", "received_at").write.mode("overwrite").parquet(
         f"{tables.quarantine}/batch_id={batch_id}"

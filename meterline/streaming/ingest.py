@@ -195,7 +195,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
 
     session.prepare(spark)
     typed_path = f"{tables.typed}/batch_id={batch_id}"
-    parse_request_bodies(batch).write.mode("overwrite").parquet(typed_path)
+    from meterline.operators.events import keep_raw_for_rejects
+
+    rejected = F.col("malformed") | F.col("missing_field")
+    keep_raw_for_rejects(parse_request_bodies(batch), "body", rejected).write.mode("overwrite").parquet(typed_path)
     typed = spark.read.parquet(typed_path)
     bounds = typed.agg(
         F.date_format(F.min("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),

@@ -107,3 +107,17 @@ def test_many_copies_of_one_event(spark):
     got, _ = outcomes(spark, [(h, ev()) for h in hours])
     accepted = [h for h, o in zip(hours, got) if o == "accepted"]
     assert accepted == [0, 24, 48, 72]
+
+
+def test_quarantine_keeps_raw_bodies(spark, tmp_path):
+    import os
+
+    from meterline.plans import ingestion
+    from tests.conftest import data_root
+
+    out = str(tmp_path / "run")
+    outcomes = ingestion.ingest_outcomes(spark, os.path.join(data_root(), "sf0.001"), out_dir=out)
+    rejected = outcomes.where(F.col("outcome").isin("malformed", "missing_field")).count()
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == rejected > 0
+    assert quarantine.where(F.col("body").isNull()).count() == 0
