@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import pieces, token_blocks
+from meterline.llm import pieces, simhash, token_blocks
 from meterline.llm.batches import prepare
 from meterline.sources.tables import table_path
 
@@ -40,3 +40,15 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     files = token_blocks.write(read_texts(spark, tables_dir))
     return token_blocks.read(files, lambda ids: zlib.crc32(ids.astype("<u4").tobytes()), "ids_crc32 long")
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose four-word SimHash fingerprints differ in four bits or fewer.
+
+    One row per document with its fingerprint in hexadecimal and the smallest
+    document id of its group.
+    """
+    found = simhash.near_duplicates(read_texts(spark, tables_dir), words=4, max_bits=4)
+    return found.select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
