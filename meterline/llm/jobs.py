@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import pieces, simhash, token_blocks
+from meterline.llm import order_minhash, pieces, secret_scan, simhash, token_blocks
 from meterline.llm.batches import prepare
 from meterline.sources.tables import table_path
 
@@ -52,3 +52,32 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find secrets in every document.
+
+    One row per document with the number of assignments, access keys and
+    hexadecimal strings, a digest of these spans, and all spans, including
+    random strings, as ``kind:start:end`` by position.
+    """
+    found = secret_scan.find(read_texts(spark, tables_dir))
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def edit_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and its edited form, whose last third comes from the next document.
+
+    Shows per document how near the fingerprint stays to the edited text's and
+    to the next document's, which tells edits from unrelated texts.
+    """
+    found = order_minhash.edit_report(read_texts(spark, tables_dir))
+    digits = {name: F.lower(F.hex(name)).alias(name) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")}
+    return found.select(*[digits.get(name, F.col(name)) for name in found.columns])
