@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import order_minhash, pieces, secret_scan, simhash, token_blocks
+from meterline.llm import langid, order_minhash, pieces, quality, secret_scan, simhash, token_blocks
 from meterline.llm.batches import prepare
+from meterline.session import materialize
 from meterline.sources.tables import table_path
 
 
@@ -17,6 +18,11 @@ def read_texts(spark: SparkSession, tables_dir: str, name: str = "documents") ->
     return prepare(spark).read.parquet(table_path(tables_dir, name))
 
 
+def fold(folds: int) -> Column:
+    """A document's fold by the CRC-32 of its id in decimal digits."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the SentencePiece model and decode it again.
 
@@ -81,3 +87,29 @@ def edit_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = order_minhash.edit_report(read_texts(spark, tables_dir))
     digits = {name: F.lower(F.hex(name)).alias(name) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")}
     return found.select(*[digits.get(name, F.col(name)) for name in found.columns])
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with profiles learned on three of four folds.
+
+    ``held_out`` marks the fold that no profile has seen, for measuring accuracy.
+    """
+    docs = read_texts(spark, tables_dir)
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    profiles = langid.learn(docs.where(~held_out))
+    return langid.predict(docs.select("doc_id", "text", held_out.alias("held_out")), profiles).drop("text")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality with a classifier fitted on four of five folds of the labels.
+
+    ``held_out`` marks the fold whose labels were not used. ``predicted`` is 1
+    from a score of 0.3, which leaves doubtful documents in.
+    """
+    rows = materialize(quality.described(read_texts(spark, tables_dir)), "quality_statistics")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    labels = read_texts(spark, tables_dir, "labels").where(F.col("quality").isin(0, 1))
+    examples = rows.where(~held_out).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return quality.score(rows, quality.fit(examples)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
