@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import langid, order_minhash, pieces, quality, secret_scan, simhash, token_blocks
+from meterline.llm import langid, mixing, order_minhash, pieces, quality, secret_scan, simhash, token_blocks
 from meterline.llm.batches import prepare
 from meterline.session import materialize
 from meterline.sources.tables import table_path
@@ -113,3 +113,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score(rows, quality.fit(examples)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all documents so that small sources weigh more, repeating none over half again as often as another.
+
+    One row per use of a document: its source, the pass over the source, and
+    its place in the mixture from 0 to 1.
+    """
+    return mixing.mix(read_texts(spark, tables_dir), max_passes=1.5).select("doc_id", "source", "mix_pass", "mix_place")
