@@ -68,7 +68,8 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
         return work
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), start, "doc_id long, fingerprint long")
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    return map_rows(docs.select("doc_id", "text"), start, f"doc_id {ids}, fingerprint long")
 
 
 def segment_counts(value: Column) -> Column:
@@ -167,7 +168,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     bits; ``component_id`` is the smallest ``doc_id`` reachable over links.
     Equal fingerprints are compared once, whatever their number. Null, empty
     and blank texts share the fingerprint zero. Repeated rows stay repeated; a
-    null ``doc_id`` never names a component unless it has no other.
+    null ``doc_id`` never names a component unless it has no other. Ids may be
+    of any type that has an order.
     """
     if not 0 <= max_bits <= 8:
         raise ValueError("max_bits must be from 0 to 8")
