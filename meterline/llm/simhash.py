@@ -6,9 +6,9 @@ distance) differ in more than ``k`` bits, so the counts can be searched first.
 Counts are kept in unary (``01`` for one bit, ``11`` for two), which makes the
 Manhattan distance a plain count of differing bits.
 
-The search is a range join on a grid. The 32 counts are dealt to ``k + 3``
-axes. Points at a distance of ``k`` or less agree on three axes at least, so
-each point enters one cell for every choice of three axes, and only points of
+The search is a range join on a grid. The 32 counts are dealt to ``k + 4``
+axes. Points at a distance of ``k`` or less agree on four axes at least, so
+each point enters one cell for every choice of four axes, and only points of
 one cell are compared: first by Manhattan distance, then bit by bit.
 
 In a cell links are followed, not listed: a point takes along all points near
@@ -35,6 +35,8 @@ from meterline.session import materialize
 MAX_BITS = 4
 SHINGLE_WORDS = 4
 CELL_ROWS = 4096
+# More axes make cells smaller, so that chance meetings stay few in a large corpus, but also more numerous.
+AXES_ALIKE = 4
 _SEGMENTS = 32
 _LOW = 0x5555555555555555
 
@@ -79,11 +81,11 @@ def segment_counts(value: Column) -> Column:
 
 
 def _cell_masks(max_bits: int) -> list[int]:
-    """For each choice of three axes, the bits of their segments, as signed integers."""
-    axes = [0] * (max_bits + 3)
+    """For each choice of four axes, the bits of their segments, as signed integers."""
+    axes = [0] * (max_bits + AXES_ALIKE)
     for s in range(_SEGMENTS):
         axes[s % len(axes)] |= 3 << 2 * s
-    masks = [a | b | c for a, b, c in combinations(axes, 3)]
+    masks = [sum(chosen) for chosen in combinations(axes, AXES_ALIKE)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
