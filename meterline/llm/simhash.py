@@ -131,7 +131,7 @@ def links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     blocks = F.ceil(F.col("n") / CELL_ROWS).cast("int")
     own = F.pmod(F.xxhash64("point"), blocks).cast("int")
     dealt = (
-        cells.join(shared, "cell")
+        cells.join(shared.hint("merge"), "cell")  # grows with the corpus: one plan for every size
         .select("cell", "point", "counts", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select("cell", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "point", "counts")
         .repartition("cell", "x", "y")
