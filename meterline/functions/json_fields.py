@@ -9,6 +9,8 @@ inside whole-stage code generation where the expressions allow it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +25,19 @@ RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|
 ZERO_TIME_MICROS = -62135596800000000
 
 
+# Closes the array that a text is parsed in; no text can know it.
+_LAST = uuid.uuid4().hex
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null when the text is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows. The text is
+    therefore parsed as the first of two array elements: only if it is a single
+    value does the second one come right after it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _LAST, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:
@@ -87,19 +99,10 @@ def string_map(member: Column) -> Column:
     return F.transform_values(entries, lambda _k, x: F.coalesce(as_string(x), F.lit("")))
 
 
-# An object type whose members are all strings or JSON null, once quoted names are replaced.
-_STRING_OBJECT = r"^OBJECT<([A-Za-z0-9_]+: (STRING|VOID)(, [A-Za-z0-9_]+: (STRING|VOID))*)?>$"
-
-
-def is_object_of_strings(kind: Column) -> Column:
-    """True when a type string is an object whose values are strings or JSON null.
-
-    Names that need quoting are back-quoted in type strings (inner back-quotes
-    doubled); they are replaced before the shape is matched.
-    """
-    shape = F.regexp_replace(kind, r"`([^`]|``)*`", "k")
-    return F.coalesce(shape.rlike(_STRING_OBJECT), F.lit(False))
-
+def is_object_of_strings(member: Column) -> Column:
+    """True for an object whose values are all strings or JSON null, however many there are."""
+    values = F.map_values(F.try_variant_get(member, "$", "map<string,variant>"))
+    return F.coalesce(F.forall(values, lambda v: v.isNull() | json_kind(v).isin("STRING", "VOID")), F.lit(False))
 
 
 def is_zero_time(ts: Column) -> Column:

@@ -18,6 +18,7 @@ GRAIN_SECONDS = dict(GRAINS)
 # Quantities are summed as decimals so the order of addition cannot change a
 # total (and with it a truncated bill). The scale bounds the digits kept.
 SUM_TYPE = "decimal(38,12)"
+EXACT_BELOW = 1e15
 
 
 def window_start(ts: Column, seconds: int | Column) -> Column:
@@ -49,13 +50,16 @@ def grain_seconds(label: Column) -> Column:
     return expr.cast("long")
 
 
-def exact(quantity: Column) -> Column:
-    return quantity.cast(SUM_TYPE)
-
-
 def exact_sum(quantity: Column) -> Column:
-    """Order-independent sum of doubles, returned as a double."""
-    return F.sum(exact(quantity)).cast("double")
+    """Sum of doubles, returned as a double; independent of order up to ``EXACT_BELOW``.
+
+    Larger quantities don't fit the decimal type together with its scale. They
+    are added as doubles, which are no less exact at that size.
+    """
+    small = F.abs(quantity) < EXACT_BELOW
+    exactly = F.sum(F.when(small, quantity.try_cast(SUM_TYPE))).cast("double")
+    roughly = F.sum(F.when(~small, quantity))
+    return F.coalesce(exactly + roughly, exactly, roughly)
 
 
 def utc_date(ts: Column) -> Column:

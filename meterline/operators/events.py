@@ -67,7 +67,8 @@ def _is_string(name: str) -> Column:
 
 
 def _is_number(name: str) -> Column:
-    return _k(name).rlike(J.NUMBER)
+    """A number within the range of a double; 1e400 reads as infinite and is none."""
+    return _k(name).rlike(J.NUMBER) & (F.abs(J.as_double(_m(name))) < float("inf"))
 
 
 def _strings(name: str) -> Column:
@@ -93,7 +94,7 @@ def parse_request_bodies(requests: DataFrame) -> DataFrame:
         & _typed_ok("resource_id", _is_string("resource_id"))
         & _typed_ok("quantity", _is_number("quantity"))
         & _typed_ok("timestamp", F.col("_ts").isNotNull())
-        & _typed_ok("metadata", J.is_object_of_strings(_k("metadata")))
+        & _typed_ok("metadata", J.is_object_of_strings(_m("metadata")))
     )
     is_null_body = F.col("_kind") == "VOID"
     is_obj = F.col("_kind").startswith("OBJECT<")

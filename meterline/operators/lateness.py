@@ -11,89 +11,32 @@ of the record's window at a grain, the record is
 30 s is the tolerated disorder and 300 s the allowed lateness.
 
 M is a running maximum over the whole log. A window ordered by arrival alone
-would pull every record into one task, so it is computed as a prefix scan over
-buckets of log order: the maximum per bucket, a prefix maximum over that small
-per-bucket table (bounded by the log's time span, not its volume), and a
-window inside each bucket. Buckets are arrival minutes; a minute holding more
-than ``max_bucket_rows`` records is cut into order-preserving sub-buckets at
-approximate quantiles of the unique log-order key, so no bucket, not even a
-single busy instant, lands whole in one task.
+would pull every record into one task, so the log is range-partitioned by
+``(received_at, seq)`` and the maxima of earlier partitions are carried over
+(see :mod:`meterline.operators.prefix`). A busy minute or instant is split like
+any other stretch of the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import windows as W
+from meterline.operators.prefix import before
 
 DISORDER_SECONDS = 30
 LATENESS_SECONDS = 300
 CLASSES = ("on_time", "late_update", "too_late")
 
 
-# Sub-buckets a hot minute is cut into, at this many quantiles of its order key.
-HOT_MINUTE_SPLITS = 256
-
-
-def _order_key() -> Column:
-    """(received_at, seq) as one exact number, ordered like the log."""
-    dec = "decimal(38,0)"
-    micros = F.unix_micros(F.col("received_at")).cast(dec)
-    shift = F.lit(str(10**19)).cast(dec)
-    offset = F.lit(str(2**63)).cast(dec)
-    return (micros * shift + F.col("seq").cast(dec) + offset).cast(dec)
-
-
-def _buckets(events: DataFrame, bucket_seconds: int, max_bucket_rows: int) -> DataFrame:
-    """Add ``_bucket`` (minute start) and ``_sub`` (0, or the slice of a hot minute)."""
-    micros = F.unix_micros(F.col("received_at"))
-    d = events.withColumn("_bucket", micros - F.pmod(micros, F.lit(bucket_seconds * 1_000_000)))
-    hot = d.groupBy("_bucket").count().where(F.col("count") > max_bucket_rows).select("_bucket")
-    if hot.isEmpty():
-        return d.withColumn("_sub", F.lit(0))
-    fractions = [i / HOT_MINUTE_SPLITS for i in range(1, HOT_MINUTE_SPLITS)]
-    cuts = (
-        d.join(hot, "_bucket", "left_semi")
-        .withColumn("_ok", _order_key())
-        .groupBy("_bucket")
-        .agg(F.percentile_approx("_ok", fractions, 10 * HOT_MINUTE_SPLITS).alias("_cuts"))
-    )
-    # One row per hot minute, so the table is bounded by the log's time span.
-    return (
-        d.join(cuts, "_bucket", "left")
-        .withColumn("_ok", _order_key())
-        .withColumn(
-            "_sub",
-            F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
-                F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= F.col("_ok")))
-            ),
-        )
-        .drop("_cuts", "_ok")
-    )
-
-
-def with_prior_max(
-    events: DataFrame,
-    time_col: str = "occurred_at",
-    carry: Column | None = None,
-    bucket_seconds: int = 60,
-    max_bucket_rows: int = 2_000_000,
-) -> DataFrame:
+def with_prior_max(events: DataFrame, time_col: str = "occurred_at", carry: Column | None = None) -> DataFrame:
     """Add ``watermark_at``: the largest ``time_col`` strictly earlier in log order.
 
     ``carry`` is the maximum seen before these records (for a stream batch).
     """
-    d = _buckets(events, bucket_seconds, max_bucket_rows)
-    per_bucket = d.groupBy("_bucket", "_sub").agg(F.max(time_col).alias("_bmax"))
-    earlier_buckets = Window.orderBy("_bucket", "_sub").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select("_bucket", "_sub", F.max("_bmax").over(earlier_buckets).alias("_before"))
-    inside = (
-        Window.partitionBy("_bucket", "_sub").orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    d = d.withColumn("_within", F.max(time_col).over(inside)).join(before, ["_bucket", "_sub"], "left")
-    parts = [F.col("_before"), F.col("_within")] + ([carry] if carry is not None else [])
-    return d.withColumn("watermark_at", F.greatest(*parts)).drop("_bucket", "_sub", "_before", "_within")
+    judged = before(events, ["received_at", "seq"], {"watermark_at": (F.max, time_col)}, name="lateness_order")
+    return judged if carry is None else judged.withColumn("watermark_at", F.greatest("watermark_at", carry))
 
 
 def lateness_class(watermark: Column, end: Column) -> Column:

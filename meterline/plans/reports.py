@@ -65,7 +65,7 @@ def forecast_month_end_usage(spark: SparkSession, tables_dir: str, as_of=None) -
     clock = billing_clock(spark, tables_dir, as_of)
     period_start, period_end = month_bounds(clock)
     month_end = next_month(period_start)
-    elapsed = max((period_end - period_start).total_seconds() / 86400.0, 1.0)
+    elapsed = float(max((period_end - period_start).days, 1))  # closed days: the open one has no usage yet
     days_in_month = (month_end - period_start).days
     daily = read_daily_usage(spark, tables_dir)
     tenants = read_table(spark, tables_dir, "tenants")
@@ -111,16 +111,18 @@ def usage_anomalies(
     mean and standard deviation of the ``baseline_days`` before it. A day is
     flagged when it has at least ``min_history`` baseline days and lies more
     than ``threshold`` deviations away (a deviation of 0 counts as 1 unit, so
-    a flat history still flags a jump). Each key's calendar is bounded by its
-    date span, so the window per key is small whatever the event volume.
+    a flat history still flags a jump). Every calendar runs to the table's last
+    day, so a meter that stopped reporting shows as a drop. It is bounded by the
+    dates covered, so the window per key is small whatever the event volume.
     """
     session.prepare(spark)
     daily = read_daily_usage(spark, tables_dir).select(
         "tenant_id", "event_type", F.to_date("window_start").alias("day"), "total_quantity"
     )
     per_day = daily.groupBy("tenant_id", "event_type", "day").agg(F.sum("total_quantity").alias("quantity"))
-    spans = per_day.groupBy("tenant_id", "event_type").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    calendar = spans.select("tenant_id", "event_type", F.explode(F.sequence("d0", "d1")).alias("day"))
+    last_day = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
+    spans = per_day.groupBy("tenant_id", "event_type").agg(F.min("day").alias("d0"))
+    calendar = spans.select("tenant_id", "event_type", F.explode(F.sequence("d0", last_day)).alias("day"))
     filled = calendar.join(per_day, ["tenant_id", "event_type", "day"], "left").withColumn(
         "quantity", F.coalesce("quantity", F.lit(0.0))
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline import session
 from meterline.streaming import aggregate as A
@@ -62,10 +61,10 @@ def requests_to_aggregates_stream(spark: SparkSession, tables_dir: str, out_dir:
     out = out_dir or session.new_run_dir(spark, "requests_to_aggregates_stream")
     source = S.request_stream(spark, tables_dir, "usage_requests.parquet")
     S.start_batches(spark, source, f"{out}/ingestion", f"{out}/_checkpoint/ingestion").awaitTermination()
-    accepted = spark.readStream.schema(S.accepted_schema()).option("recursiveFileLookup", "true").parquet(
+    accepted = spark.readStream.schema(S.stored_schema()).option("recursiveFileLookup", "true").parquet(
         S.IngestTables(f"{out}/ingestion").accepted
     )
-    records = encode_events(accepted.withColumn("metadata", F.lit(None).cast("map<string,string>")))
+    records = encode_events(accepted)
     log_q = (
         records.writeStream.format("parquet").outputMode("append")
         .option("path", f"{out}/event_log").option("checkpointLocation", f"{out}/_checkpoint/event_log")

@@ -89,8 +89,9 @@ def append_new(
     """Append candidates whose key is not stored yet; returns the table after.
 
     The table is the union of its folders; new rows go to ``out_path`` only.
+    Rows that an earlier run put there count as stored, so a repeated run adds none.
     """
-    stored = spark.read.parquet(*table_paths)
+    stored = spark.read.parquet(*table_paths, *([out_path] if path_exists(spark, out_path) else []))
     new = candidates.join(stored.select(*key), key, "left_anti")
     new.select(*stored.columns).write.mode("append").parquet(out_path)
     return spark.read.parquet(*table_paths, out_path)

@@ -37,10 +37,18 @@ from meterline.sources.sinks import path_exists
 from meterline.sources import schemas
 
 EVENT_COLUMNS = ["seq", "received_at", "tenant_id", "event_id", "event_type", "quantity", "resource_id", "occurred_at"]
+# What the accepted-events table keeps, for the event log to carry on.
+STORED_COLUMNS = [*EVENT_COLUMNS, "metadata"]
 STATE_SCHEMA = StructType([StructField("last_accepted_us", LongType(), False)])
 ARRIVAL_DISORDER = "1 hour"
 
 
+def stored_schema() -> StructType:
+    """Schema of the accepted-events table."""
+    metadata = next(f for f in schemas.EVENT.fields if f.name == "metadata")
+    return StructType([*accepted_schema().fields, metadata])
+
+
 def accepted_schema() -> StructType:
     by_name = {f.name: f for f in schemas.EVENT.fields}
     fields = [
@@ -211,7 +219,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         f"{tables.outcomes}/batch_id={batch_id}"
     )
     I.quarantine(outcomes).write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
-    I.accepted_events(outcomes).select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
+    I.accepted_events(outcomes).select(*STORED_COLUMNS).write.mode("overwrite").parquet(
         f"{tables.accepted}/batch_id={batch_id}"
     )
     spark.createDataFrame([(batch_id, bounds["hi"])], "batch_id long, max_received_at timestamp").write.mode(

@@ -28,7 +28,7 @@ def windowed_totals(decoded_stream: DataFrame, label: str) -> DataFrame:
     return (
         decoded_stream.withWatermark("occurred_at", f"{DISORDER_SECONDS + LATENESS_SECONDS} seconds")
         .groupBy("tenant_id", "event_type", F.window("occurred_at", label).alias("w"))
-        .agg(F.sum(W.exact(F.col("quantity"))).cast("double").alias("total_quantity"),
+        .agg(W.exact_sum(F.col("quantity")).alias("total_quantity"),
              F.count(F.lit(1)).alias("event_count"))
         .select("tenant_id", "event_type", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 F.lit(label).alias("window_duration"), "total_quantity", "event_count")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
+from meterline.functions import windows as W
+from meterline.plans import aggregation
 from meterline.sources import schemas, sinks
 
 D = dt.datetime(2024, 1, 1)
@@ -55,3 +58,16 @@ def test_write_partitioned_round_trip(spark, tmp_path):
     sinks.write_partitioned(df, str(tmp_path / "layout"), sinks.AGGREGATE_PARTITIONS, ["tenant_id", "window_start"])
     back = spark.read.parquet(str(tmp_path / "layout")).select(*df.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_large_quantities_leave_other_totals_exact(spark):
+    rows = [("a", 0.1)] * 10 + [("b", 1e30), ("b", 1.0), ("c", -2.5), ("d", None)]
+    frame = spark.createDataFrame(rows, "k string, quantity double")
+    got = {r["k"]: r["total"] for r in frame.groupBy("k").agg(W.exact_sum(F.col("quantity")).alias("total")).collect()}
+    assert got == {"a": 1.0, "b": 1e30, "c": -2.5, "d": None}
+
+
+def test_appending_twice_stores_events_once(spark, tables_small, tmp_path):
+    first = aggregation.append_usage_events(spark, tables_small, out_dir=str(tmp_path)).count()
+    again = aggregation.append_usage_events(spark, tables_small, out_dir=str(tmp_path))
+    assert again.count() == first == again.select("tenant_id", "event_id").distinct().count()
