@@ -41,8 +41,9 @@ def kafka_event_log(spark: SparkSession, bootstrap_servers: str, topic: str) ->
 def write_kafka_event_log(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
     """Publish event-log records (``key``, ``value``) of a stream to the topic.
 
-    The Kafka sink is at-least-once; consumers tolerate repeats because the
-    aggregation job's upserts replace totals rather than add to them.
+    The Kafka sink is at-least-once. The aggregation stream adds every record it
+    reads to its totals, so a record published twice is billed twice: drop
+    repeats by tenant and event id before aggregating a topic written this way.
     """
     return (
         records.select(F.col("key").cast("string"), F.col("value").cast("string"))
