@@ -172,7 +172,8 @@ def index(vectors: DataFrame, k: int = 5, shard_rows: int = SHARD_ROWS) -> DataF
             {c: table.column(c)[:1] for c in ("dim", "shard")} | {n: pa.array([a.tobytes()]) for n, a in zip(names, arrays)}
         )
 
-    columns = dealt.select("dim", "shard", "vec_id", "embedding")
+    # By range, shards are dealt evenly to tasks; by hash, one task could get several.
+    columns = dealt.select("dim", "shard", "vec_id", "embedding").repartitionByRange("dim", "shard")
     return materialize(columns.groupBy("dim", "shard").applyInArrow(build, _INDEX), "ann_index")
 
 
