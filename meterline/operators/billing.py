@@ -108,7 +108,8 @@ def invoices(lines: DataFrame, tenants: DataFrame, period_start, period_end, gen
     Lines are ordered by day (then type and plan version, for a stable order)
     inside each tenant's group; there is no global sort. A tenant's lines are
     bounded by days x event types x plan versions of one period, not by the
-    volume of usage. Tenants without lines get total 0 and null lines.
+    volume of usage. Tenants without lines get total 0 and null lines. A total
+    beyond 64 bits is null, never a wrong amount.
     """
     per_tenant = lines.groupBy("tenant_id").agg(
         F.sort_array(
@@ -125,14 +126,14 @@ def invoices(lines: DataFrame, tenants: DataFrame, period_start, period_end, gen
             ts_lit(period_start).alias("period_start"),
             ts_lit(period_end).alias("period_end"),
             F.transform("_lines", lambda x: x["line"]).alias("line_items"),
-            F.coalesce(F.col("total_cents"), F.lit(0).cast("long")).alias("total_cents"),
+            F.when(F.col("_lines").isNull(), F.lit(0).cast("long")).otherwise(F.col("total_cents")).alias("total_cents"),
             generated.alias("generated_at"),
         )
     )
 
 
 def invoice_totals(lines: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Per tenant, the number of priced lines and their total (0 and 0 when idle)."""
+    """Per tenant, the number of priced lines and their total (0 and 0 when idle, null beyond 64 bits)."""
     per_tenant = lines.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("lines"), F.try_sum("total_cents").alias("total_cents")
     )
@@ -142,7 +143,7 @@ def invoice_totals(lines: DataFrame, tenants: DataFrame) -> DataFrame:
         .select(
             "tenant_id",
             F.coalesce("lines", F.lit(0).cast("long")).alias("lines"),
-            F.coalesce("total_cents", F.lit(0).cast("long")).alias("total_cents"),
+            F.when(F.col("lines").isNull(), F.lit(0).cast("long")).otherwise(F.col("total_cents")).alias("total_cents"),
         )
     )
 

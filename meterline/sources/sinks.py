@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline import session
+
 AGGREGATE_KEY = ["tenant_id", "event_type", "window_start", "window_duration"]
 AGGREGATE_PARTITIONS = ["window_duration", "day"]
 
@@ -30,6 +32,18 @@ def with_day(df: DataFrame, ts: str = "window_start") -> DataFrame:
     return df.withColumn("day", F.to_date(ts))
 
 
+def near_partitions(stored: DataFrame, rows: DataFrame, partitions: list[str]) -> DataFrame:
+    """``stored`` within the range that ``rows`` span in each partition column.
+
+    The range is known before the scan starts, so folders outside it are never
+    listed for reading, whatever join follows.
+    """
+    ends = rows.agg(*[F.struct(F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in partitions]).first()
+    for c in partitions:
+        stored = stored.where(F.col(c).between(F.lit(ends[c]["low"]), F.lit(ends[c]["high"])))
+    return stored
+
+
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], sort_cols: list[str] | None = None) -> None:
     """Write a table by partition, keeping each tenant's rows together.
 
@@ -71,9 +85,12 @@ def upsert(
     batch_id = batch_id or uuid.uuid4().hex
     staging = f"{table_path.rstrip('/')}_staging/batch={batch_id}"
     if not path_exists(spark, f"{staging}/_SUCCESS"):
+        new_rows = session.materialize(new_rows, "upsert_rows")  # read three times below
         touched = new_rows.select(*partitions).distinct()
         if path_exists(spark, table_path):
-            stored = spark.read.parquet(table_path).join(touched, partitions, "left_semi")
+            stored = near_partitions(spark.read.parquet(table_path), new_rows, partitions).join(
+                touched, partitions, "left_semi"
+            )
             kept = stored.join(new_rows.select(*key), key, "left_anti")
             merged = kept.unionByName(new_rows.select(*stored.columns))
         else:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline import session
+from meterline.functions import windows as W
 from meterline.operators import events as E
 from meterline.operators import lateness as L
 from meterline.operators import usage as U
@@ -90,14 +91,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
 
     counted = judged.where(F.col("class") != "too_late")
     partial = counted.groupBy("tenant_id", "event_type", "window_duration", "window_start", "window_end").agg(
-        F.sum(F.col("quantity").cast("decimal(38,12)")).cast("double").alias("total_quantity"),
+        W.exact_sum(F.col("quantity")).alias("total_quantity"),
         F.count(F.lit(1)).alias("event_count"),
         F.max(F.col("class") == "late_update").alias("late_update"),
     )
+    partial = session.materialize(sinks.with_day(partial), "aggregation_partials")
     if sinks.path_exists(spark, tables.aggregates):
-        stored = spark.read.parquet(tables.aggregates).join(
-            partial.select(*sinks.AGGREGATE_KEY), sinks.AGGREGATE_KEY, "left_semi"
-        )
+        key = [*sinks.AGGREGATE_KEY, "day"]
+        history = sinks.near_partitions(spark.read.parquet(tables.aggregates), partial, sinks.AGGREGATE_PARTITIONS)
+        stored = history.join(partial.select(*key), key, "left_semi")
         merged = U.merge_aggregates(stored, partial)
     else:
         merged = U.merge_aggregates(partial)
