@@ -14,15 +14,17 @@ def billing_clock(spark: SparkSession, tables_dir: str, as_of=None) -> dt.dateti
     """The instant a month-to-date invoice is computed as of.
 
     An explicit ``as_of`` wins. Otherwise the clock is the start of the latest
-    day that has stored daily usage: at that instant every earlier day of the
+    day, up to now, that has stored daily usage: at that instant every earlier day of the
     month is closed, and the open day is left out as billing always does.
     Replaying stored tables therefore bills the month they cover rather than
-    the wall-clock month. Falls back to now for an empty table.
+    the wall-clock month, and a row with a date still to come moves nobody's
+    bill. Falls back to now for an empty table.
     """
     if as_of is not None:
         return _to_datetime(as_of)
     text = (
         read_daily_usage(spark, tables_dir)
+        .where(F.col("window_start") <= F.current_timestamp())
         .agg(F.date_format(F.max("window_start"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("m"))
         .first()["m"]
     )

@@ -97,7 +97,8 @@ def upsert(
             merged = new_rows
         merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    write_partitioned(staged, table_path, partitions, sort_cols)
+    if not staged.isEmpty():  # a table folder without files could not be read again
+        write_partitioned(staged, table_path, partitions, sort_cols)
 
 
 def append_new(

@@ -8,6 +8,7 @@ import json
 import pytest
 
 from meterline.plans import billing
+from meterline.plans.common import billing_clock
 from meterline.sources import schemas
 
 TIERS = [{"up_to": 100, "unit_price_cents": 10}, {"up_to": 200, "unit_price_cents": 5}, {"up_to": None, "unit_price_cents": 1}]
@@ -77,6 +78,22 @@ def test_every_plan_version_bills_again(spark, tmp_path):
     assert as_of["t1"] == (4, 6500)
 
 
+def test_total_beyond_64_bits_is_no_amount(spark, tmp_path):
+    root = str(tmp_path / "large")
+    seat = json.dumps({"type": "seat_based", "seat_price_cents": 3 * 2**59})  # one day's four seats fit, two days' don't
+    write_tables(spark, root, [("t1", "login", seat, day(2023, 6, 1))])
+    assert totals(spark, root, "2024-01-03T12:00:00Z") == {"t1": (2, None), "t2": (0, 0)}
+    built = billing.build_invoices(spark, root, as_of="2024-01-03T12:00:00Z")
+    assert {r["tenant_id"]: r["total_cents"] for r in built.collect()} == {"t1": None, "t2": 0}
+
+
+def test_future_usage_does_not_move_the_billing_month(spark, tables):
+    coming = dt.datetime.now() + dt.timedelta(days=400)
+    row = ("t1", "api", coming, coming + dt.timedelta(days=1), "1 day", 5.0, 1, coming)
+    spark.createDataFrame([row], schemas.USAGE_AGGREGATES).write.mode("append").parquet(f"{tables}/usage_aggregates.parquet")
+    assert billing_clock(spark, tables) == day(2024, 1, 3)
+
+
 def test_new_month_has_no_lines(spark, tables):
     assert totals(spark, tables, "2024-02-01T00:00:00Z")["t1"] == (0, 0)
 

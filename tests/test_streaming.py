@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from meterline import session
 from meterline.plans import aggregation_sql, ingestion_sql
+from meterline.sources import schemas
 from meterline.streaming import aggregate as A
 from meterline.streaming import ingest as S
 from tests.conftest import data_root, duck
@@ -78,6 +82,33 @@ def test_per_key_state_stream_restarts(spark, tmp_path):
     assert_same(accepted, duck(tables_dir), ingestion_sql.INGEST_EVENTS_SQL)
 
 
+def test_one_huge_quantity_leaves_other_windows_alone(spark, tmp_path):
+    """Made-up records: a batch with none that decodes, then one with a quantity beyond the exact sum's type."""
+    session.prepare(spark)
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    at = dt.datetime(2024, 1, 1, 10)
+
+    def append(first, quantities):
+        rows = []
+        for i, (tenant, quantity) in enumerate(quantities, first):
+            value = {"tenant_id": tenant, "event_id": f"e{i}", "type": "api", "resource_id": "r", "quantity": quantity,
+                     "timestamp": "2024-01-01T10:00:00Z"}
+            rows.append((i, tenant, json.dumps(value), at + dt.timedelta(seconds=i)))
+        columns = ["seq", "key", "value", "received_at"]
+        made = spark.createDataFrame(rows, "seq long, key string, value string, received_at timestamp")
+        wanted = [F.col(f.name).cast(f.dataType) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in schemas.EVENT_LOG]
+        made.select(*wanted).write.mode("append").parquet(log)
+        A.start(spark, A.log_stream(spark, log), out, f"{out}/_checkpoint").awaitTermination()
+
+    append(0, [("a", "much")])
+    append(1, [("a", 1e30), ("b", 0.1)])
+    append(3, [("a", 1.0), ("b", 0.2)])
+    daily = A.read_aggregates(spark, out).where("window_duration = '1 day'")
+    found = {r["tenant_id"]: (r["total_quantity"], r["event_count"]) for r in daily.collect()}
+    assert found == {"a": (1e30, 2), "b": (0.3, 2)}
+
+
 def test_future_records_can_be_held_out(spark, tmp_path):
     session.prepare(spark)
     tables_dir = os.path.join(data_root(), "sf0.01")
@@ -121,14 +152,11 @@ def test_native_watermark_stream_matches_batch_on_ordered_input(spark, tmp_path)
 
 
 def test_hourly_replay_through_the_stream_equals_one_pass(spark, tmp_path):
-    import datetime as dt
-    import json
     import random
 
     import pyarrow as pa
 
     from meterline.plans import aggregation
-    from meterline.sources import schemas
     from tests.helpers import spark_rows
 
     session.prepare(spark)
