@@ -5,7 +5,8 @@ token but hardly more than one of a random string. Long runs of key characters
 with few characters per token are therefore reported, unless they have the
 form of a digest or an identifier (UUID, number), which are random and public.
 Readable text joined to a random string, as in a URL path, does not hide it:
-where a run as a whole reads well, every stretch of it is judged too.
+where a run as a whole reads well, every stretch of it is judged too. So is
+what a run holds besides known forms.
 Known forms (assignments, access keys, long hexadecimal strings) are reported
 whatever their ratio.
 """
@@ -65,6 +66,21 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _rests(text: str, runs: list[tuple[int, int]], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of the runs without the known spans and the separator beside each; both lists are in order."""
+    i = 0
+    for at, end in runs:
+        while i < len(known) and known[i][0] < end:
+            start, stop = known[i]
+            if stop > at:
+                yield at, max(at, start - (text[start - 1 : start] in _SEPARATORS))
+                at = stop + (text[stop : stop + 1] in _SEPARATORS)
+            if stop > end:
+                break  # it may reach into the next run
+            i += 1
+        yield at, end
+
+
 class Scanner:
     """Finds the spans of secrets in a text."""
 
@@ -133,10 +149,9 @@ class Scanner:
         if runs:  # the other forms lie inside such a run
             found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
             found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-            known = list(found)
-            for start, end in runs:
-                if all(end <= a or b <= start for a, _, b in known):
-                    found += [(start + a, 3, start + b) for a, b in self._stretches(text[start:end])]
+            known = _merged([(a, b) for a, _, b in found])
+            for start, end in _rests(text, runs, known):
+                found += [(start + a, 3, start + b) for a, b in self._stretches(text[start:end])]
         return sorted(found)
 
 
