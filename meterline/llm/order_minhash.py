@@ -7,7 +7,8 @@ are hashed in the order in which they stand in the text. Two texts agree in a
 sketch only if they share both k-mers and their order.
 
 K-mers are runs of three words. Words end at ASCII white space; words of more
-than ``LONGEST`` bytes are cut, so that unspaced scripts have k-mers too.
+than ``LONGEST`` bytes are cut, so that unspaced scripts have k-mers too. Only
+the bytes around a cut decide on it, so an edit leaves the cuts elsewhere.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from meterline.session import materialize
 SKETCHES = 64
 WORDS = 3
 LONGEST = 24
+# A long word is cut where a hash is least among so many places on either side: every 7 bytes on average.
+_REACH = 3
 # Hashes computed at once for one text.
 _STEP = 1 << 20
 _SEEDS = np.random.default_rng(20240229).integers(1, 2**63, (SKETCHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -37,6 +40,28 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _pieces(word: bytes) -> list[bytes]:
+    """A long word, cut before every four bytes whose hash is a local minimum.
+
+    Repeated characters give a minimum each; there a cut every ``LONGEST`` bytes does.
+    """
+    codes = np.frombuffer(word, np.uint8).astype(np.uint32)
+    hashes = codes[:-3] | codes[1:-2] << 8 | codes[2:-1] << 16 | codes[3:] << 24
+    hashes = (hashes ^ hashes >> 15) * np.uint32(0x9E3779B1)
+    hashes ^= hashes >> 16
+    around = np.pad(hashes, _REACH, constant_values=2**32 - 1)
+    least = hashes.copy()
+    for i in range(2 * _REACH + 1):
+        np.minimum(least, around[i : i + len(least)], out=least)
+    cuts = np.flatnonzero(hashes == least)
+    first = np.diff(cuts, prepend=-LONGEST) > _REACH
+    # Places in a row of equal minima, counted from its first one.
+    block = (cuts - np.maximum.accumulate(np.where(first, cuts, 0))) // LONGEST
+    cuts = cuts[first | (np.diff(block, prepend=-1) != 0)]
+    cuts = [0, *cuts[cuts > 0].tolist(), len(word)]
+    return [word[i:j] for i, j in zip(cuts, cuts[1:])]
+
+
 def fingerprint(text: str) -> bytes:
     """Two bytes for each sketch; a text without words gives zeros."""
     import xxhash
@@ -45,7 +70,7 @@ def fingerprint(text: str) -> bytes:
     if not words:
         return bytes(2 * SKETCHES)
     if len(max(words, key=len)) > LONGEST:
-        words = [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
+        words = [piece for w in words for piece in (_pieces(w) if len(w) > LONGEST else (w,))]
     hashed = xxhash.xxh64_intdigest
     units = np.array([hashed(w) for w in words], np.uint64)
     span = min(WORDS, len(units))
