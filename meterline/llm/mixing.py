@@ -23,13 +23,21 @@ from meterline.session import materialize
 
 MAX_PASSES = 1.5
 BLOCKS = 4096
+# Scripts without spaces between words: of Southeast Asia, and Chinese and Japanese.
+_JOINED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
+_IDEOGRAPHS = r"\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+# Up to 8 characters of a word, up to 4 of a joined script, or one ideograph or kana.
+_TOKEN = rf"[^\s{_JOINED}{_IDEOGRAPHS}]{{1,8}}|[{_JOINED}]{{1,4}}|\S"
 _STEPS = 60
 _SHARPEST = 8.0
 
 
 def tokens(text: Column) -> Column:
-    """A document's size: its words and an end mark, so that none has size zero."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long") + 1
+    """A document's size in tokens, about, and an end mark, so that none has size zero.
+
+    Short words count once; long words and unspaced text count by their length.
+    """
+    return F.coalesce(F.regexp_count(text, F.lit(_TOKEN)), F.lit(0)).cast("long") + 1
 
 
 def _total(values: Column, f) -> Column:
@@ -88,7 +96,7 @@ def mix(
 
     Adds ``mix_pass`` (from 0) and ``mix_place``: in order of ``mix_place``,
     from 0 to 1, every stretch holds the sources at about their weights.
-    ``budget`` is the mixture's size in words and end marks. Without one it is
+    ``budget`` is the mixture's size as ``tokens`` counts it. Without one it is
     the least at which every document is used at least once, so none is lost.
     A null source is a source of its own. Rows with equal id and text fall on
     the same side of a cut.

@@ -55,6 +55,15 @@ def test_every_stretch_of_a_mixture_has_the_weights(spark):
     assert all(abs(whole[s] - half[s]) < 0.08 for s in whole)
 
 
+def test_unspaced_text_counts_by_its_length(spark):
+    texts = {"two words": 3, "中文" * 500: 1001, "ひらがな": 5, "ภาษาไทย" * 4: 8, "x" * 800: 101, "𠀀𠀁": 3, " ": 1, None: 1}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.n for r in rows.select("text", mixing.tokens(rows.text).alias("n")).collect()} == texts
+    docs = [(i, "中" * 99, "zh") for i in range(40)] + [(100 + i, "word " * 99, "en") for i in range(40)]
+    used = mixing.mix(spark.createDataFrame(docs, "doc_id long, text string, source string"), budget=4000).collect()
+    assert 3800 <= 100 * len(used) <= 4000
+
+
 def test_mixing_handles_odd_rows(spark):
     rows = [(1, None, "a"), (1, None, "a"), (None, "", None), (2, "x " * 100000, "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
