@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import ann, chat_tree, langid, mixing, order_minhash, pieces, quality, secret_scan, simhash, token_blocks
+from meterline.llm import ann, chat_tree, decontamination, langid, mixing, order_minhash, pieces, quality, secret_scan, simhash, token_blocks
 from meterline.llm.batches import prepare
 from meterline.session import materialize
 from meterline.sources.tables import table_path
@@ -157,3 +157,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings by cosine of every fiftieth one, searched among all."""
     vectors = read_texts(spark, tables_dir, "embeddings")
     return ann.search(ann.index(vectors, k=5), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find runs of ten benchmark words in every document.
+
+    One row per document: how many of its words such runs cover, how many
+    benchmark items they come from, and a digest of those items' ids.
+    """
+    found = decontamination.report(read_texts(spark, tables_dir), read_texts(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
