@@ -99,6 +99,12 @@ def string_map(member: Column) -> Column:
     return F.transform_values(entries, lambda _k, x: F.coalesce(as_string(x), F.lit("")))
 
 
+def string_under(member: Column, key: str) -> Column:
+    """The string that a JSON object has under any key; null when it is absent or no string."""
+    value = F.element_at(F.try_variant_get(member, "$", "map<string,variant>"), F.lit(key))
+    return F.when(json_kind(value) == "STRING", as_string(value))
+
+
 def is_object_of_strings(member: Column) -> Column:
     """True for an object whose values are all strings or JSON null, however many there are."""
     values = F.map_values(F.try_variant_get(member, "$", "map<string,variant>"))

@@ -143,6 +143,11 @@ def to_long(x: Column) -> Column:
     return x.try_cast("long")
 
 
+def cents(q: Column, price_cents: Column) -> Column:
+    """``trunc(q) * price_cents``; null outside the 64-bit range. What is free costs nothing, however much it is."""
+    return F.when(price_cents == 0, F.lit(0).cast("long")).otherwise(F.try_multiply(to_long(q), price_cents))
+
+
 def tiered_total(tiers: Column, q: Column) -> Column:
     """Total cents of quantity ``q`` under ``tiers``; null on overflow."""
     zero = F.struct(q.alias("remaining"), F.try_add(F.lit(0).cast("long"), F.lit(0).cast("long")).alias("total"))
@@ -150,10 +155,9 @@ def tiered_total(tiers: Column, q: Column) -> Column:
     def step(acc: Column, t: Column) -> Column:
         remaining = acc["remaining"]
         take = F.when(t["up_to"].isNull(), remaining).otherwise(F.least(remaining, t["up_to"]))
-        cents = F.try_multiply(to_long(take), t["unit_price_cents"])
         return F.when(
             remaining > 0,
-            F.struct((remaining - take).alias("remaining"), F.try_add(acc["total"], cents).alias("total")),
+            F.struct((remaining - take).alias("remaining"), F.try_add(acc["total"], cents(take, t["unit_price_cents"])).alias("total")),
         ).otherwise(acc)
 
     return F.aggregate(F.coalesce(tiers, F.array().cast(schemas.TIERS)), zero, step, lambda acc: acc["total"])
@@ -161,7 +165,7 @@ def tiered_total(tiers: Column, q: Column) -> Column:
 
 def price(plan: Column, q: Column, seats: Column) -> Column:
     """Cents for quantity ``q`` under a parsed plan; null on any pricing error."""
-    per_request = F.try_multiply(to_long(q), plan["unit_price_cents"])
+    per_request = cents(q, plan["unit_price_cents"])
     seat_based = F.try_multiply(F.coalesce(seats, F.lit(1)).cast("long"), plan["seat_price_cents"])
     return (
         F.when(plan["plan_type"] == "per_request", per_request)
@@ -174,4 +178,5 @@ def unit_price(total: Column, q: Column) -> Column:
     """Line unit price: ``total div max(1, trunc(q))``, rounding toward zero."""
     one = F.lit(1).cast("long")
     divisor = F.greatest(one, F.coalesce(to_long(q), one))
-    return F.call_function("div", total, divisor)
+    beyond = (q > 0) & to_long(q).isNull()  # more units than any total has cents
+    return F.when(beyond & total.isNotNull(), F.lit(0).cast("long")).otherwise(F.call_function("div", total, divisor))

@@ -8,6 +8,9 @@ produce all three grains.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +65,21 @@ def exact_sum(quantity: Column) -> Column:
     return F.coalesce(exactly + roughly, exactly, roughly)
 
 
+def exact_parts(quantity: Column, name: str) -> list[Column]:
+    """A quantity as two columns, ``<name>_small`` and ``<name>_large``, whose sums give ``exact_sum`` piece by piece."""
+    small = F.abs(quantity) < EXACT_BELOW
+    return [
+        F.when(small, quantity.try_cast(SUM_TYPE)).otherwise(F.lit(0).cast(SUM_TYPE)).alias(f"{name}_small"),
+        F.when(small, F.lit(0.0)).otherwise(quantity).alias(f"{name}_large"),
+    ]
+
+
+def joined_parts(*names: str) -> Column:
+    """The quantity that sums of parts stand for; absent ones add nothing."""
+    small, large = ([F.coalesce(F.col(f"{name}_{part}"), F.lit(0)) for name in names] for part in ("small", "large"))
+    return reduce(add, small).cast("double") + reduce(add, large).cast("double")
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC (the session zone is pinned to UTC)."""
     return F.to_date(ts)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions import pricing as P
 from meterline.functions import windows as W
+from meterline.session import materialize
 from meterline.sources import schemas
 
 
@@ -229,3 +230,32 @@ def period_usage(daily: DataFrame) -> DataFrame:
         F.min("window_start").alias("window_start"),
         F.max("window_end").alias("window_end"),
     )
+
+
+def cost_by_tag(events: DataFrame, tenants: DataFrame, plans: DataFrame) -> DataFrame:
+    """Share each day's charge among its records, and total the shares by tag value and month.
+
+    ``events`` (tenant_id, event_type, occurred_at, quantity, tag_value) bear
+    the charge for their tenant, type and UTC day in proportion to their
+    absolute quantity, or equally on days where every quantity is 0. Records are
+    totalled by day and tag value first, so a busy tenant costs a row per task.
+    """
+    day = ["tenant_id", "event_type", "day"]
+    q = F.col("quantity")
+    tagged = events.withColumn("day", W.utc_date(F.col("occurred_at"))).groupBy(*day, "tag_value").agg(
+        F.count(F.lit(1)).alias("records"), W.exact_sum(q).alias("quantity"), W.exact_sum(F.abs(q)).alias("size")
+    )
+    tagged = materialize(tagged.join(conform_seats(tenants), "tenant_id", "left_semi"), "tagged_usage")
+    days = tagged.groupBy(*day).agg(
+        W.exact_sum(q).alias("total_quantity"), F.sum("size").alias("day_size"), F.sum("records").alias("day_records")
+    )
+    charges = priced_rows(days, tenants, plans).groupBy(*day).agg(F.sum(F.col("total_cents").cast("decimal(20,0)")).cast("double").alias("charge"))
+    share = F.when(F.col("day_size") > 0, F.col("size") / F.col("day_size")).otherwise(F.col("records") / F.col("day_records"))
+    return (
+        tagged.join(days.drop("total_quantity"), day).join(charges, day, "left")
+        .groupBy("tenant_id", "event_type", F.to_date(F.date_trunc("month", "day")).alias("month"), "tag_value")
+        .agg(
+            F.sum("records").alias("records"), W.exact_sum(q).alias("quantity"),
+            F.sum(F.coalesce("charge", F.lit(0.0)) * share).alias("cents"),
+        )
+    )

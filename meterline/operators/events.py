@@ -127,14 +127,15 @@ def parse_request_bodies(requests: DataFrame) -> DataFrame:
     )
 
 
-def decode_log_values(log: DataFrame, check_resource: bool = True) -> DataFrame:
+def decode_log_values(log: DataFrame, check_resource: bool = True, tag: str | None = None) -> DataFrame:
     """Type every event log value as the aggregation job reads it.
 
     A value decodes when it is one JSON object with non-empty string event_id,
     tenant_id and type, a number or no quantity (then 0) and an RFC 3339
     timestamp with zone. With ``check_resource`` a present resource_id must be
     a string. Metadata and unknown members are ignored. Adds ``decoded`` and
-    the typed event columns (null when not decoded).
+    the typed event columns (null when not decoded). With ``tag``, adds
+    ``tag_value``, the string that metadata has under this key, if any.
     """
     df = _members(log, "value")
     ts = J.parse_rfc3339(J.as_string(_m("timestamp")))
@@ -167,6 +168,7 @@ def decode_log_values(log: DataFrame, check_resource: bool = True) -> DataFrame:
         F.when(d, F.coalesce(J.as_double(_m("quantity")), F.lit(0.0))).alias("quantity"),
         F.when(d & (F.col("_resource") != ""), F.col("_resource")).alias("resource_id"),
         F.when(d, F.col("_ts")).alias("occurred_at"),
+        *([] if tag is None else [F.when(d, J.string_under(_m("metadata"), tag)).alias("tag_value")]),
     )
 
 

@@ -11,6 +11,7 @@ from meterline.operators import events as E
 from meterline.operators import ingest as I
 from meterline.operators import lateness as L
 from meterline.operators import ranks
+from meterline.operators import revisions as R
 from meterline.operators import usage as U
 from meterline.sources import sinks
 from meterline.sources.tables import read_event_log, table_path
@@ -58,6 +59,20 @@ def classify_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def usage_total_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of each usage total, with the time in which it was the latest.
+
+    Shows what was known about a window at any past instant, for disputes over
+    invoices that were made before late records arrived.
+    """
+    events = _decoded(spark, tables_dir).select("seq", "received_at", *EVENT_COLUMNS)
+    events = session.materialize(L.with_prior_max(events), "history_events")
+    return R.history(events, L.classify(events)).select(
+        "tenant_id", "event_type", "window_start", "window_end", "window_duration", "revision", "total_quantity",
+        "event_count", "known_from", "known_to",
+    )
+
+
 def late_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The late-events side output, written partitioned by window_duration."""
     late = _classified(spark, tables_dir).where(F.col("class") == "too_late").select(

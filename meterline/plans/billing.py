@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline import session
 from meterline.operators import billing as B
+from meterline.operators import events as E
 from meterline.plans.common import billing_clock, lit_ts, month_bounds, next_month
 from meterline.sources import sinks
 from meterline.sources.tables import read_daily_usage, read_table
@@ -246,3 +247,16 @@ def plan_change_impact(spark: SparkSession, tables_dir: str, as_of=None) -> Data
             F.coalesce(F.col("effective_at") == F.col("_current"), F.lit(False)).alias("in_force"),
         )
     )
+
+
+def usage_cost_by_tag(spark: SparkSession, tables_dir: str, tag: str = "region") -> DataFrame:
+    """Each tenant's monthly charges, split over the values of a metadata tag of its events.
+
+    For charging costs back inside the tenant's organisation. Shares add up to
+    the charges; events without the tag have a row with a null value.
+    """
+    session.prepare(spark)
+    decoded = E.decode_log_values(read_table(spark, tables_dir, "event_log"), check_resource=False, tag=tag)
+    columns = ["tenant_id", "event_type", "occurred_at", "quantity", "tag_value"]
+    events = session.materialize(decoded.select("decoded", *columns), "tagged_events").where("decoded")
+    return B.cost_by_tag(events, read_table(spark, tables_dir, "tenants"), read_table(spark, tables_dir, "pricing_plans"))

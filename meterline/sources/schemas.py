@@ -81,6 +81,20 @@ INVOICE_UPDATES = _schema(
     ("requested_at", TimestampType()),
 )
 
+CREDIT_LIMITS = _schema(
+    ("tenant_id", StringType()),
+    ("limit_cents", LongType()),
+    ("updated_at", TimestampType()),
+)
+
+PAYMENTS = _schema(
+    ("payment_id", LongType()),
+    ("tenant_id", StringType()),
+    ("period_start", TimestampType()),
+    ("amount_cents", LongType()),
+    ("paid_at", TimestampType()),
+)
+
 TABLES = {
     "usage_requests": USAGE_REQUESTS,
     "event_log": EVENT_LOG,
@@ -90,6 +104,8 @@ TABLES = {
     "pricing_plans": PRICING_PLANS,
     "invoices": INVOICES,
     "invoice_updates": INVOICE_UPDATES,
+    "credit_limits": CREDIT_LIMITS,
+    "payments": PAYMENTS,
 }
 
 # One decoded usage event, as the event log carries it.

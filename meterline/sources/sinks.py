@@ -19,12 +19,25 @@ AGGREGATE_KEY = ["tenant_id", "event_type", "window_start", "window_duration"]
 AGGREGATE_PARTITIONS = ["window_duration", "day"]
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whatever that is."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a file or folder exists."""
+    found, fs = _located(spark, path)
+    return fs.exists(found)
+
+
+def stream_place(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds a stored table: a folder to watch, and the file in it if the table is a single file."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    found, fs = _located(spark, path)
+    if fs.exists(found) and fs.getFileStatus(found).isDirectory():
+        return path, None
+    return tables_dir, f"{name}.parquet"
 
 
 def with_day(df: DataFrame, ts: str = "window_start") -> DataFrame:

@@ -23,6 +23,7 @@ from meterline import session
 from meterline.functions import windows as W
 from meterline.operators import events as E
 from meterline.operators import lateness as L
+from meterline.operators import revisions as R
 from meterline.operators import usage as U
 from meterline.sources import schemas, sinks
 
@@ -44,14 +45,11 @@ class AggregationTables:
 
 
 def _prior_max(spark: SparkSession, tables: AggregationTables, batch_id: int):
-    if not sinks.path_exists(spark, tables.state):
+    """The largest event time before this batch, which the batch before it stored."""
+    path = f"{tables.state}/batch_id={batch_id - 1}"
+    if not sinks.path_exists(spark, path):
         return None
-    row = (
-        spark.read.parquet(tables.state)
-        .where(F.col("batch_id") < batch_id)
-        .agg(F.date_format(F.max("max_occurred_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m"))
-        .first()
-    )
+    row = spark.read.parquet(path).select(F.date_format("max_occurred_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()
     return row["m"] if row else None
 
 
@@ -93,7 +91,6 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
     partial = counted.groupBy("tenant_id", "event_type", "window_duration", "window_start", "window_end").agg(
         W.exact_sum(F.col("quantity")).alias("total_quantity"),
         F.count(F.lit(1)).alias("event_count"),
-        F.max(F.col("class") == "late_update").alias("late_update"),
     )
     partial = session.materialize(sinks.with_day(partial), "aggregation_partials")
     if sinks.path_exists(spark, tables.aggregates):
@@ -102,17 +99,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         stored = history.join(partial.select(*key), key, "left_semi")
         merged = U.merge_aggregates(stored, partial)
     else:
-        merged = U.merge_aggregates(partial)
+        stored, merged = None, U.merge_aggregates(partial)
+    _write_corrections(spark, tables, batch_id, counted, stored)
     new_rows = sinks.with_day(merged.withColumn("updated_at", F.current_timestamp()))
     sinks.upsert(spark, tables.aggregates, new_rows, sinks.AGGREGATE_KEY, sinks.AGGREGATE_PARTITIONS,
                  batch_id=f"agg-{batch_id}", sort_cols=["tenant_id", "window_start"])
 
-    # The update stream a downstream sink receives: each touched window's new total.
-    upserted = spark.read.parquet(f"{tables.aggregates}_staging/batch=agg-{batch_id}")
-    upserted.join(partial.select(*sinks.AGGREGATE_KEY, "late_update"), sinks.AGGREGATE_KEY).drop("day").write.mode(
-        "overwrite"
-    ).parquet(f"{tables.updates}/batch_id={batch_id}")
-
     batch_max = F.max("occurred_at")
     if carry is not None:
         batch_max = F.greatest(batch_max, carry)
@@ -121,6 +113,24 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
     )
 
 
+def _write_corrections(
+    spark: SparkSession, tables: AggregationTables, batch_id: int, counted: DataFrame, stored: DataFrame | None
+) -> None:
+    """Write the update stream a sink receives: a corrected total for every late record that counts.
+
+    Written once, before the batch reaches the stored totals it starts from.
+    """
+    path = f"{tables.updates}/batch_id={batch_id}"
+    if sinks.path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    late = counted.where(F.col("class") == "late_update")
+    windows = late.select(*R.KEY).distinct()
+    earlier = R.window_totals(counted.where(F.col("class") == "on_time").join(windows, R.KEY, "left_semi"))
+    if stored is not None:
+        earlier = U.merge_aggregates(stored.join(windows, R.KEY, "left_semi"), earlier)
+    R.corrected_totals(late, earlier).drop("revision").write.mode("overwrite").parquet(path)
+
+
 def log_stream(spark: SparkSession, log_dir: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The event log folder as a stream, read from the saved position or the start."""
