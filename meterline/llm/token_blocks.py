@@ -22,10 +22,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.batches import Remembered, lists_of, prepare, vocabulary_bytes
+from meterline.llm.batches import Remembered, encode_words, lists_of, prepare, texts_of, vocabulary_bytes
 from meterline.session import materialize, new_run_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -34,7 +35,7 @@ BLOCK = 128
 PACKED_SHARE = 0.9
 # Blocks packed or read in one step: half a million ids.
 STEP_BLOCKS = 4096
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 _MAGIC = b"PFOR0001"
 _HEADER = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "u1")])
 _TRAILER = struct.Struct("<QQQ8s")  # blocks, documents, ids, magic
@@ -105,6 +106,8 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 _CHUNKS = re.compile(f"[{_WHITE}]?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])")
 _RUNS = re.compile(r"\s\s(?:\s|\Z)|\s\Z")
 _TAIL = ".,;:!?|"
+# Stand before what has no space before it while a text is cut: its first word, and marks after a word.
+_START, _JOINED = "\x01", "\x02"
 
 
 class WordTokenizer:
@@ -112,14 +115,21 @@ class WordTokenizer:
 
     The vocabulary's split pattern never joins a word to the white space after
     it, so a text may be cut before white space that starts a run or ends one.
+    With ``plain_names``, the names of special tokens in a text are ordinary
+    text; otherwise they are encoded as these tokens.
     """
 
-    def __init__(self, vocabulary: bytes, kept_words: int = KEPT_WORDS):
+    def __init__(self, vocabulary: bytes, kept_words: int = KEPT_WORDS, plain_names: bool = True):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.words = Remembered(self._encode_word, kept_words)
+        self.tokenizer.encode_special_tokens = plain_names
+        names = [] if plain_names else [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Texts that can't be cut at single spaces alone: with special tokens, or with our own marks.
+        self.uncut = re.compile("|".join(map(re.escape, [_START, _JOINED, *names])))
+        self.named = re.compile("|".join(map(re.escape, names))) if names else None
+        self.words = Remembered(self._encode_word, kept_words // 10)
+        self.parts = Remembered(self._encode_part, kept_words)
         self.spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.model = self.tokenizer.model
 
@@ -135,6 +145,8 @@ class WordTokenizer:
         """The text's ids as 32-bit integers in the machine's byte order."""
         if not text:
             return b""
+        if self.named and self.named.search(text):
+            return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if _RUNS.search(text):
             chunks = _CHUNKS.findall(text)
         else:
@@ -142,18 +154,33 @@ class WordTokenizer:
             chunks = [first, *[w if w[:1] == "\n" else " " + w for w in rest]]
         return b"".join(map(self.words.__getitem__, chunks))
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """``encode`` for each text; most texts are cut and put together as one batch."""
+        simple = [bool(t) and not _RUNS.search(t) and not self.uncut.search(t) for t in texts]
+        lines = pa.array([_START + t.replace("\n", " \n") for t, s in zip(texts, simple) if s], pa.string())
+        # Marks after a letter or digit never join it, so words are remembered without them.
+        lines = pc.replace_substring_regex(lines, rf"([\pL\pN])([{_TAIL}]+)( |$)", rf"\1 {_JOINED}\2\3")
+        found = iter(encode_words(lines, self.parts.__getitem__))
+        return [next(found) if s else self.encode(t) for t, s in zip(texts, simple)]
+
+    def _encode_part(self, part: str) -> bytes:
+        """What stands between two spaces, with the white space before it."""
+        if part[:1] in (_START, _JOINED):
+            return self._encode_word(part[1:]) if len(part) > 1 else b""
+        return self._encode_word(part if part[:1] == "\n" else " " + part)
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(vocabulary: bytes) -> WordTokenizer:
-    return WordTokenizer(vocabulary)
+    return WordTokenizer(vocabulary, plain_names=False)
 
 
 def _file_system(folder: str):
-    """The file system and path of a folder given as a path or a URI."""
+    """The file system and path of a folder given as a path or a URI, with the schemes that Spark uses."""
     from pyarrow import fs
 
     if re.match(r"\w+:", folder):
-        return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
+        return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", re.sub(r"^s3[an]:", "s3:", folder)))
     return fs.LocalFileSystem(), folder
 
 
@@ -242,6 +269,7 @@ def write(docs: DataFrame, vocabulary_path: str | None = None, out_dir: str | No
     whole corpus in ascending order; rows that share a ``doc_id`` stay together
     and are ordered by text. A null ``doc_id`` is stored as -2**63. Null texts
     count as empty: the end id alone. Every row is written, repeated or not.
+    Names of special tokens in a text become these tokens, as the library has it.
     """
     spark = prepare(docs.sparkSession)
     folder = out_dir or new_run_dir(spark, "token_blocks")
@@ -253,9 +281,9 @@ def write(docs: DataFrame, vocabulary_path: str | None = None, out_dir: str | No
 
         tokenizer, writer, part = _tokenizer(vocabulary.value), None, TaskContext.get().partitionId()
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode_all(texts_of(batch))):
                 writer = writer or _Writer(folder, part)
-                writer.add(-(2**63) if doc_id is None else doc_id, tokenizer.encode(text or "") + end)
+                writer.add(-(2**63) if doc_id is None else doc_id, ids + end)
         if writer:
             path, documents, ids = writer.close()
             yield pa.RecordBatch.from_pydict(

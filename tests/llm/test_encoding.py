@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -51,13 +52,29 @@ def test_pieces_are_the_librarys(piece_encoder, piece_library, text):
     assert np.frombuffer(piece_encoder.encode(text), np.int32).tolist() == piece_library.encode(text)
 
 
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.one_of(FRAGMENTS, st.text(max_size=30)), max_size=5))
+def test_batches_of_pieces_are_the_librarys(piece_encoder, piece_library, texts):
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in piece_encoder.encode_all(texts)]
+    assert found == [piece_library.encode(text) for text in texts]
+
+
+@pytest.mark.parametrize("text", [" " * 100_000, "abcdefghijklmnopqrst" * 20_000, "a" + " " * 5000 + "b"])
+def test_long_runs_take_linear_time(piece_encoder, piece_library, text):
+    start = time.process_time()
+    found = np.frombuffer(piece_encoder.encode(text), np.int32).tolist()
+    assert time.process_time() - start < 30 and found == piece_library.encode(text)
+
+
 def test_word_tokens_are_the_librarys(word_library):
     tokenizer = token_blocks.WordTokenizer(vocabulary_bytes(None, token_blocks.VOCABULARY_FILE), 50)
 
     @settings(max_examples=400, deadline=None)
     @given(text=st.one_of(FRAGMENTS, st.text(max_size=30)))
     def same(text):
-        assert np.frombuffer(tokenizer.encode(text), np.int32).tolist() == word_library.encode(text, add_special_tokens=False).ids
+        expected = word_library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.encode(text), np.int32).tolist() == expected
+        assert np.frombuffer(tokenizer.encode_all([text])[0], np.int32).tolist() == expected
 
     same()
 
