@@ -20,21 +20,28 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.batches import Remembered, lists_of, map_rows, vocabulary_bytes
+from meterline.llm.batches import Remembered, encode_words, lists_of, map_rows, texts_of, vocabulary_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-KEPT_WORDS = 300_000
+KEPT_WORDS = 250_000
 KEPT_PAIRS = 150_000
 _NEVER = float("inf")
 _CHUNKS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _NORMAL, _BYTE = 1, 6
+_MARKS = ".,;:!?|"
+# Marks the first word of a line while a text is cut; texts that hold it, or runs of spaces
+# (one stands before every text), are cut otherwise.
+_LINE = "\x01"
+_UNCUT = re.compile(f"^ |  |[{SPACE}{_LINE}]")
 
 
 class PieceEncoder:
@@ -68,6 +75,7 @@ class PieceEncoder:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.shorter = {piece: self._longest_inside(piece) for piece in self.halves}
+        self.longest = max(map(len, self.halves))
         self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.pairs = Remembered(lambda pair: self._fits(*pair), KEPT_PAIRS)
 
@@ -75,19 +83,29 @@ class PieceEncoder:
         return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.halves), None)
 
     def _merge(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
-        """Merge a short text directly; also the two halves of the last merge."""
-        parts, halves = list(text), None
-        while len(parts) > 1:
-            best, at = _NEVER, -1
-            for i in range(len(parts) - 1):
-                rank = self.rank.get(parts[i] + parts[i + 1], _NEVER)
-                if rank < best:
-                    best, at = rank, i
-            if at < 0:
-                break
-            halves = parts[at], parts[at + 1]
-            parts[at : at + 2] = [halves[0] + halves[1]]
-        return parts, halves
+        """Merge a text directly, the best pair first; also the two halves of the last merge."""
+        parts, halves, size = list(text), None, len(text)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        rank, queue = self.rank, []
+
+        def offer(i: int) -> None:
+            if 0 <= i and after[i] < size and (found := parts[i] + parts[after[i]]) in rank:
+                heappush(queue, (rank[found], i, found))
+
+        for i in range(size):
+            offer(i)
+        while queue:
+            _, i, found = heappop(queue)
+            j = after[i]
+            if not parts[i] or j == size or parts[i] + parts[j] != found:
+                continue  # one of the two has been merged since
+            halves = parts[i], parts[j]
+            parts[i], parts[j], after[i] = found, "", after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            offer(before[i])
+            offer(i)
+        return [part for part in parts if part], halves
 
     def _fits(self, left: str, right: str) -> bool:
         """True if merging ``left + right`` anew gives these two pieces."""
@@ -115,18 +133,18 @@ class PieceEncoder:
         first = fits.index(False)
         pieces, piece = matches[:first], matches[first]
         size, pos = len(text), sum(map(len, pieces))
-        failed = 0  # bit p: no way on from position p
+        failed = bytearray(size // 8 + 1)  # bit p: no way on from position p
         while True:
             end = pos + len(piece)
-            if not failed >> end & 1 and (not pieces or pairs[pieces[-1], piece]):
+            if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or pairs[pieces[-1], piece]):
                 pieces.append(piece)
                 if end == size:
                     return pieces
-                pos, piece = end, next(find(text, end))[1]
+                pos, piece = end, next(find(text[end : end + self.longest]))[1]
             elif self.shorter[piece]:
                 piece = self.shorter[piece]
             else:
-                failed |= 1 << pos
+                failed[pos >> 3] |= 1 << (pos & 7)
                 piece = pieces.pop()
                 pos -= len(piece)
 
@@ -165,10 +183,13 @@ class TextEncoder:
 
     def __init__(self, model: bytes, kept_words: int = KEPT_WORDS):
         self.pieces = PieceEncoder(model)
-        self.words = Remembered(self._encode_word, kept_words)
+        self.words = Remembered(self._encode_word, kept_words // 10)
+        self.parts = Remembered(self._encode_part, kept_words)
         self.neighbours = {pair for piece in self.pieces.ids for pair in zip(piece, piece[1:])}
         # A line end never joins other characters in this vocabulary, so lines are cut apart too.
         self.cut_lines = not any("\n" in piece and len(piece) > 1 for piece in self.pieces.ids)
+        # Nor do letters and digits join the marks after them.
+        self.cut_marks = not any(b in _MARKS and (a.isalpha() or a.isdecimal()) for a, b in self.neighbours)
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a word, cut where no piece holds the two characters side by side."""
@@ -191,6 +212,21 @@ class TextEncoder:
             )
         return b"".join(map(self.words.__getitem__, self._words(text)))
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """``encode`` for each text; texts without runs of spaces are cut and put together as one batch."""
+        simple = [bool(t) and self.cut_lines and self.pieces.dummy_prefix and not _UNCUT.search(t) for t in texts]
+        lines = pa.array([t.replace("\n", f" \n {_LINE}") for t, s in zip(texts, simple) if s], pa.string())
+        if self.cut_marks:  # words are remembered without the marks after them
+            lines = pc.replace_substring_regex(lines, rf"([\pL\p{{Nd}}])([{_MARKS}]+)( |$)", rf"\1 {_LINE}\2\3")
+        found = iter(encode_words(lines, self.parts.__getitem__))
+        return [next(found) if s else self.encode(t) for t, s in zip(texts, simple)]
+
+    def _encode_part(self, part: str) -> bytes:
+        """What stands between two spaces: a line end, a word after a space, or, with the mark, what has no space before it."""
+        if part[:1] == _LINE:
+            return self._encode_word(part[1:]) if len(part) > 1 else b""
+        return self._encode_word(part if part == "\n" else SPACE + part)
+
     @staticmethod
     def _words(line: str) -> list[str]:
         """Cut before every run of spaces."""
@@ -225,7 +261,7 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
         encoder = _encoder(model.value)
 
         def work(batch):
-            encoded = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
+            encoded = encoder.encode_all(texts_of(batch))
             ids = lists_of(b"".join(encoded), [len(e) // 4 for e in encoded], 4, pa.int32())
             return [batch.column("doc_id"), ids]
 
