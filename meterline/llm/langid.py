@@ -12,16 +12,16 @@ characters between them counting as one space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.functions import ArrowUDFType
 
-from meterline.llm.batches import map_rows, prepare
+from meterline.llm.batches import prepare
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
@@ -121,24 +121,28 @@ class Profiles:
         return self.names[best], float(1 - apart[best] / second) if second else 0.0
 
 
+def language(spark: SparkSession, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> Callable[[Column], Column]:
+    """A function from a text column to ``lang_pred`` and ``score``; only the text goes to Python."""
+    prepare(spark)
+    shared = spark.sparkContext.broadcast(profiles)
+
+    def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = Profiles(shared.value, size)
+        for some in texts:
+            found = [known.predict(t or "") for t in some.to_pylist()]
+            columns = [pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]
+            yield pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
+
+    return F.arrow_udf(find, "lang_pred string, score double", ArrowUDFType.SCALAR_ITER)
+
+
 def predict(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, in place.
 
     Null texts and texts without a letter get ``und`` and 0. The text alone is
-    looked at. Columns of these names that ``docs`` already has are replaced.
+    looked at; a very long one takes about 50 bytes of memory a character.
+    Columns of these names that ``docs`` already has are replaced.
     """
-    prepare(docs.sparkSession)
-    kept = docs.drop("lang_pred", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Profiles(shared.value, size)
-        for batch in batches:
-            found = [known.predict(t or "") for t in batch.column("text").to_pylist()]
-            columns = [pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *columns], names=[*batch.schema.names, "lang_pred", "score"]
-            )
-
-    schema = StructType([*kept.schema]).add("lang_pred", "string").add("score", "double")
-    return kept.mapInArrow(run, schema)
+    row = F.struct(*[F.col(c) for c in docs.columns if c not in ("lang_pred", "score")])
+    found = language(docs.sparkSession, profiles, size)(F.col("text"))
+    return docs.select(row.alias("row"), found.alias("found")).select("row.*", "found.*")

@@ -113,6 +113,7 @@ def manifest(leaves: DataFrame, fanout: int = FANOUT) -> DataFrame:
         F.struct(*kept.columns).alias("row"), "doc_id", F.col("leaf").alias("digest"), F.lit(1).alias("one"),
         F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), "source")).alias("tree"),
     )
+    named = materialize(named, "merkle_leaves")  # the order takes two passes, the digests only one
     placed = prefix.before(named, ["doc_id", "digest"], {"place": (F.sum, "one")}, keys=["tree"], name="merkle_order")
     placed = materialize(placed.drop("one", "doc_id"), "merkle_leaves")
     sizes = materialize(placed.groupBy("tree").agg(F.count(F.lit(1)).alias("size")), "merkle_sizes")

@@ -99,7 +99,8 @@ def mix(
     ``budget`` is the mixture's size as ``tokens`` counts it. Without one it is
     the least at which every document is used at least once, so none is lost.
     A null source is a source of its own. Rows with equal id and text fall on
-    the same side of a cut.
+    the same side of a cut. Columns of ``docs`` stay as they are, but those
+    named ``mix_pass`` and ``mix_place`` are replaced.
     """
     key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     sized = docs.select("source", tokens(F.col("text")).alias("tokens"), key.alias("key"))
@@ -147,14 +148,14 @@ def mix(
     in_rest = (F.col("_block") < F.col("_cut")) | ((F.col("_block") == F.col("_cut")) & (F.col("_key") <= F.col("last_key")))
     uses = whole + F.coalesce(in_rest, F.lit(False)).cast("int")
     at = F.pmod(F.xxhash64("_block", "mix_pass"), F.lit(BLOCKS)) + F.pmod(F.xxhash64("_key", "mix_pass"), F.lit(1 << 20)) / (1 << 20)
-    kept = docs.drop("mix_pass", "mix_place")
+    row = F.struct(*[F.col(c) for c in docs.columns if c not in ("mix_pass", "mix_place")])
     partial = F.when(F.col("mix_pass") < whole, F.lit(1.0)).otherwise(F.col("passes") - whole)
     return (
-        kept.withColumns({"_key": key, "_block": F.pmod(key, F.lit(BLOCKS))})
+        docs.select(row.alias("row"), "source", key.alias("_key"), F.pmod(key, F.lit(BLOCKS)).alias("_block"))
         .join(plan, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_uses", uses)
         .where("_uses > 0")
         .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)))
         .withColumn("mix_place", (F.col("mix_pass") + at / BLOCKS * partial) / F.col("passes"))
-        .select(*kept.columns, "mix_pass", "mix_place")
+        .select("row.*", "mix_pass", "mix_place")
     )

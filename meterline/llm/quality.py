@@ -73,22 +73,26 @@ def described(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Discriminant:
-    """Means, inverse Cholesky factors and log weights of classes 0 and 1."""
+    """Means, inverse Cholesky factors and log weights of classes 0 and 1; ``constant`` is the score where these are lacking."""
 
     means: list[np.ndarray]
     factors: list[np.ndarray]
     weights: list[float]
+    constant: float | None = None
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability of class 1 for each row of statistics."""
+        if self.constant is not None:
+            return np.full(len(x), self.constant)
         logs = [w - 0.5 * (((x - m) @ f.T) ** 2).sum(axis=1) for m, f, w in zip(self.means, self.factors, self.weights)]
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
 
 
 def fit(examples: DataFrame) -> Discriminant:
-    """Fit on all rows of ``examples`` (x, label 0 or 1); both labels must occur.
+    """Fit on all rows of ``examples`` (x, label 0 or 1).
 
-    Tasks add up counts, sums and products, so one small row per task and class
+    With examples of one label only, every text scores as that label; without
+    any, 0.5. Tasks add up counts, sums and products, so one small row per task and class
     reaches the driver.
     """
     prepare(examples.sparkSession)
@@ -110,7 +114,7 @@ def fit(examples: DataFrame) -> Discriminant:
     sums = np.array([t for _, t in totals]).reshape(2, d + 1, d + 1) if totals else np.zeros((2, d + 1, d + 1))
     counts = sums[:, 0, 0]
     if not counts.all():
-        raise ValueError("examples of both labels are needed")
+        return Discriminant([], [], [], float(counts[1] / counts.sum()) if counts.any() else 0.5)
     means = [s[0, 1:] / s[0, 0] for s in sums]
     own = [s[1:, 1:] / s[0, 0] - np.outer(m, m) for s, m in zip(sums, means)]
     common = (own[0] * counts[0] + own[1] * counts[1]) / counts.sum()

@@ -22,8 +22,9 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import ArrowUDFType
 
-from meterline.llm.batches import map_rows, vocabulary_bytes
+from meterline.llm.batches import map_rows, prepare, vocabulary_bytes
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,7 +50,7 @@ _PUBLIC = re.compile(
     + r")(?![A-Za-z0-9+])"
 )
 # Words in capitals, as in names of constants, tokenise badly too.
-_CAPITALS = re.compile(rf"[A-Z]{{0,{MIN_RANDOM_CHARS - 1}}}(?:[/_-]+[A-Z]{{0,{MIN_RANDOM_CHARS - 1}}})+")
+_CAPITALS = re.compile(rf"[A-Z]{{0,{MIN_RANDOM_CHARS - 1}}}(?:[/_-][A-Z]{{0,{MIN_RANDOM_CHARS - 1}}})+")
 _SEPARATORS = "/_-"
 _LAST_PART = re.compile(rf"[^{_SEPARATORS}]*\Z")
 _PART = re.compile(rf"[^{_SEPARATORS}]*")
@@ -196,14 +197,16 @@ def find(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 
 def redact(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """``docs`` with secrets in ``text`` replaced by a mark; rows, other columns and null texts stay."""
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary_bytes(ranks_path, RANKS_FILE))
+    """``docs`` with secrets in ``text`` replaced by a mark; rows, other columns and null texts stay.
+
+    Only the text goes to Python. Long texts take time in proportion to their length.
+    """
+    spark = prepare(docs.sparkSession)
+    ranks = spark.sparkContext.broadcast(vocabulary_bytes(ranks_path, RANKS_FILE))
 
-    def run(batches):
+    def mask(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _scanner(ranks.value)
-        for batch in batches:
-            texts = [t and redacted(t, scanner.spans(t)) for t in batch.column("text").to_pylist()]
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+        for some in texts:
+            yield pa.array([t and redacted(t, scanner.spans(t)) for t in some.to_pylist()], pa.string())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.withColumn("text", F.arrow_udf(mask, "string", ArrowUDFType.SCALAR_ITER)("text"))
