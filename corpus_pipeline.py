@@ -8,7 +8,7 @@ they are; only the last returns its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import langid, mixing, pieces, secret_scan, simhash
@@ -17,6 +17,11 @@ from meterline.session import materialize
 from meterline.sources.tables import table_path
 
 
+def _row(docs: DataFrame) -> Column:
+    """All columns as one, so that no column of ours can clash with them."""
+    return F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language, such as null texts and texts without a letter.
 
@@ -27,21 +32,26 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     profiles = langid.learn(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = langid.predict(docs, profiles).where(F.col("lang_pred") != langid.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = docs.select(_row(docs), langid.language(spark, profiles)(F.col("text"))["lang_pred"].alias("found"))
+    found = found.where(F.col("found") != langid.UNKNOWN)
+    return found.select(*[F.coalesce("row.lang", "found").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Rows are told apart by id and content, so repeated ids and null ids do no
-    harm; of rows that are equal throughout one stays.
+    Rows are told apart by id and text, so repeated ids and null ids do no
+    harm; of rows that are equal in both one stays. The list of those to keep is
+    all that is joined to the texts.
     """
-    content = F.hex(F.xxhash64(*docs.columns))
-    keyed = docs.withColumn("_key", F.concat(F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 20, " "), content))
-    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), words=4, max_bits=4)
+    kept = groups.where("doc_id = component_id").groupBy("doc_id").count()
+    kept = materialize(kept.select(F.col("doc_id.doc_id").alias("id"), "doc_id.text", "count"), "corpus_kept")
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("kept.text"))
+    rows = docs.select(_row(docs), F.xxhash64("text").alias("hash")).join(kept.alias("kept"), same)
+    repeated = rows.where("count > 1").select("row", "id", "hash").dropDuplicates(["id", "hash"])
+    return rows.where("count = 1").select("row.*").unionByName(repeated.select("row.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +64,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Every document is used at least once.
     """
-    mixed = mixing.mix(docs, max_passes=1.5)
-    return mixed.repartitionByRange("mix_place").sortWithinPartitions("mix_place").select(*docs.columns)
+    mixed = mixing.mix(docs.select(_row(docs), "doc_id", "text", "source"), max_passes=1.5).select("row", "mix_place")
+    return mixed.repartitionByRange("mix_place").sortWithinPartitions("mix_place").select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
