@@ -112,11 +112,12 @@ def usage_anomalies(
     flagged when it has at least ``min_history`` baseline days and lies more
     than ``threshold`` deviations away (a deviation of 0 counts as 1 unit, so
     a flat history still flags a jump). Every calendar runs to the table's last
-    day, so a meter that stopped reporting shows as a drop. It is bounded by the
-    dates covered, so the window per key is small whatever the event volume.
+    day, so a meter that stopped reporting shows as a drop. Days still to come,
+    as from a wrong clock, are left out. It is bounded by the dates covered, so
+    the window per key is small whatever the event volume.
     """
     session.prepare(spark)
-    daily = read_daily_usage(spark, tables_dir).select(
+    daily = read_daily_usage(spark, tables_dir).where(F.col("window_start") <= F.current_timestamp()).select(
         "tenant_id", "event_type", F.to_date("window_start").alias("day"), "total_quantity"
     )
     per_day = daily.groupBy("tenant_id", "event_type", "day").agg(F.sum("total_quantity").alias("quantity"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import session
 from meterline.functions import windows as W
 from meterline.operators import quality as Q
 from meterline.operators import usage as U
-from meterline.sources import sinks
+from meterline.sources import sinks, versions
 from meterline.sources.tables import read_daily_usage, read_table
 
+# 2 ** 13 registers: a standard error of about 1 %.
+SKETCH_BITS = 13
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     session.prepare(spark)
@@ -70,21 +73,20 @@ def grain_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_aggregates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert audit-table window totals into (a copy of) the stored aggregate table.
+    """Upsert window totals of the audit table into the stored aggregate table; returns the table after.
 
-    The table is laid out by grain and day; only partitions the new rows touch
-    are rewritten, and a key in the new rows takes their values, never a sum.
+    A key in the new rows takes their values, never a sum. Only files that hold
+    such keys are replaced; the others stay part of the table as they are. Run
+    again with the same ``out_dir`` it changes the table it left.
     """
     stored = _t(spark, tables_dir, "usage_aggregates")
-    out = out_dir or session.new_run_dir(spark, "upsert_aggregates")
-    table = f"{out}/usage_aggregates"
-    sinks.write_partitioned(sinks.with_day(stored), table, sinks.AGGREGATE_PARTITIONS, ["tenant_id", "window_start"])
-    new = sinks.with_day(
-        U.aggregate_usage(_t(spark, tables_dir, "usage_events")).withColumn("updated_at", F.current_timestamp())
+    new = U.aggregate_usage(_t(spark, tables_dir, "usage_events")).withColumn("updated_at", F.current_timestamp())
+    new = session.materialize(new.select(*stored.columns), "upsert_rows")  # read three times below
+    keys = new.select(*sinks.AGGREGATE_KEY)
+    return versions.rewrite(
+        spark, stored, keys, lambda rows: rows.join(keys, sinks.AGGREGATE_KEY, "left_anti").unionByName(new),
+        out_dir or session.new_run_dir(spark, "upsert_aggregates"), ["window_duration", "window_start", "tenant_id"],
     )
-    sinks.upsert(spark, table, new, sinks.AGGREGATE_KEY, sinks.AGGREGATE_PARTITIONS,
-                 sort_cols=["tenant_id", "window_start"])
-    return spark.read.parquet(table).select(*stored.columns)
 
 
 def tenant_month_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,3 +261,32 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("violating_rows") > 0)
+
+
+def resources_month_to_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Approximate distinct resources of each tenant from the start of the month to each day.
+
+    Every run stores a sketch per tenant and day of the events stored since the
+    run before (with the same ``out_dir``), late ones included, and counts from
+    the stored sketches alone. Sketches of any number of runs and days can be
+    merged without growing the error, which stays well below 5 %.
+    """
+    events = _t(spark, tables_dir, "usage_events")
+    summaries = f"{out_dir or session.new_run_dir(spark, 'resources_month_to_date')}/summaries"
+    if sinks.path_exists(spark, summaries):
+        until = spark.read.parquet(summaries).agg(F.date_format(F.max("until"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        events = events.where(F.col("ingested_at") > F.lit(until).cast("timestamp"))
+    events.groupBy("tenant_id", W.utc_date(F.col("occurred_at")).alias("day")).agg(
+        F.hll_sketch_agg("resource_id", SKETCH_BITS).alias("sketch"),
+        F.count(F.lit(1)).alias("events"),
+        F.max("ingested_at").alias("until"),
+    ).write.mode("append").parquet(summaries)
+    days = spark.read.parquet(summaries).groupBy("tenant_id", "day").agg(
+        F.hll_union_agg("sketch").alias("sketch"), F.sum("events").alias("events")
+    )
+    so_far = Window.partitionBy("tenant_id", F.trunc("day", "month")).orderBy("day")  # at most 31 rows
+    return days.select(
+        "tenant_id", "day",
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("resources"),
+        F.sum("events").over(so_far).alias("events"),
+    )
