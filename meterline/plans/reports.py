@@ -12,6 +12,7 @@ from meterline.functions import windows as W
 from meterline.operators import billing as B
 from meterline.operators import ingest as I
 from meterline.operators import lateness as L
+from meterline.operators import quality as Q
 from meterline.plans.common import billing_clock, lit_ts, month_bounds, next_month
 from meterline.sources.tables import read_daily_usage, read_requests, read_table
 
@@ -101,6 +102,41 @@ def forecast_month_end_usage(spark: SparkSession, tables_dir: str, as_of=None) -
     )
 
 
+def usage_forecast_accuracy(spark: SparkSession, tables_dir: str, month=None, forecast_at=None) -> DataFrame:
+    """How far a month-end forecast was from the month's final usage and invoices, per tenant and type.
+
+    ``month`` is any instant of the month, by default of the one before the
+    billing clock's. The forecast is the one made at ``forecast_at``, by default
+    two weeks into the month. Tenants without a readable finalized invoice for
+    exactly that month are left out.
+    """
+    session.prepare(spark)
+    if month is None:
+        month = month_bounds(billing_clock(spark, tables_dir))[0] - dt.timedelta(days=1)
+    start, _ = month_bounds(billing_clock(spark, tables_dir, month))
+    end = next_month(start)
+    forecast = forecast_month_end_usage(spark, tables_dir, as_of=forecast_at or start + dt.timedelta(days=14))
+    covers = (F.col("period_start") == lit_ts(start)) & (F.col("period_end") == lit_ts(end))
+    billed = (
+        read_table(spark, tables_dir, "invoices").where(covers & (Q.normalised_status() == "finalized"))
+        .groupBy("tenant_id").agg(F.max(F.struct("created_at", "total_cents", "line_items")).alias("invoice"))
+        .select("tenant_id", F.col("invoice.line_items").alias("line_items"))
+        .select("tenant_id", Q.invoice_lines("line_items").alias("lines")).where(F.col("lines").isNotNull())
+    )
+    billed = session.materialize(billed, "billed_month")
+    key = ["tenant_id", "event_type"]
+    cents = billed.select("tenant_id", F.explode("lines").alias("line")).groupBy(
+        "tenant_id", F.col("line.description").alias("event_type")
+    ).agg(F.sum("line.total_cents").alias("actual_cents"))
+    usage = B.usage_in_period(read_daily_usage(spark, tables_dir), lit_ts(start), lit_ts(end)).join(billed, "tenant_id", "left_semi")
+    used = usage.groupBy(*key).agg(W.exact_sum(F.col("total_quantity")).alias("actual_quantity"))
+    figures = cents.join(used, key, "full_outer").join(forecast.select(*key, "forecast_quantity", "forecast_cents"), key, "left").fillna(0)
+    return figures.select(
+        *key, "forecast_quantity", "actual_quantity", (F.col("forecast_quantity") - F.col("actual_quantity")).alias("quantity_error"),
+        "forecast_cents", "actual_cents", (F.col("forecast_cents") - F.col("actual_cents")).alias("cents_error"),
+    )
+
+
 def usage_anomalies(
     spark: SparkSession, tables_dir: str, baseline_days: int = 28, min_history: int = 7, threshold: float = 4.0
 ) -> DataFrame:

@@ -178,8 +178,12 @@ class IngestTables:
         self.index = f"{self.root}/batch_index"
 
 
-def _prior_accepted(spark: SparkSession, tables: IngestTables, batch_id: int, since, horizon_seconds: int):
-    """Last accepted arrival per key among earlier batches reaching the horizon."""
+def _prior_accepted(spark: SparkSession, tables: IngestTables, batch_id: int, since, horizon_seconds: int, typed: DataFrame):
+    """Last accepted arrival, within the horizon, of each key that the batch holds.
+
+    Only the batch's keys are grouped, so a small batch costs a filter over the
+    accepted events, not a shuffle of them.
+    """
     if since is None or not path_exists(spark, tables.index):
         return None
     index = spark.read.parquet(tables.index).where(F.col("batch_id") < batch_id)
@@ -191,6 +195,7 @@ def _prior_accepted(spark: SparkSession, tables: IngestTables, batch_id: int, si
     return (
         spark.read.schema(accepted_schema()).parquet(*paths)
         .where(F.col("received_at") >= horizon_start)
+        .join(typed.select("tenant_id", "event_id").distinct(), ["tenant_id", "event_id"], "left_semi")
         .groupBy("tenant_id", "event_id")
         .agg(F.max("received_at").alias("last_accepted_at"))
     )
@@ -198,10 +203,16 @@ def _prior_accepted(spark: SparkSession, tables: IngestTables, batch_id: int, si
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: IngestTables,
                   horizon_seconds: int = DEDUP_HORIZON_SECONDS) -> None:
-    """Type, deduplicate and store one micro-batch of requests."""
+    """Type, deduplicate and store one micro-batch of requests.
+
+    Accepted events are written last and only once: streams that follow them
+    would take a second copy of their files for new events.
+    """
     from meterline import session
 
     session.prepare(spark)
+    if path_exists(spark, f"{tables.accepted}/batch_id={batch_id}/_SUCCESS"):
+        return
     typed_path = f"{tables.typed}/batch_id={batch_id}"
     from meterline.operators.events import keep_raw_for_rejects
 
@@ -212,19 +223,19 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         F.date_format(F.min("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),
         F.max("received_at").alias("hi"),
     ).first()
-    prior = _prior_accepted(spark, tables, batch_id, bounds["lo"], horizon_seconds)
+    prior = _prior_accepted(spark, tables, batch_id, bounds["lo"], horizon_seconds, typed)
     outcomes = I.request_outcomes(None, horizon_seconds, prior=prior, typed=typed)
     outcomes = session.materialize(outcomes, "ingest_batch_outcomes")
     outcomes.select("seq", "received_at", "tenant_id", "event_id", "outcome").write.mode("overwrite").parquet(
         f"{tables.outcomes}/batch_id={batch_id}"
     )
     I.quarantine(outcomes).write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
-    I.accepted_events(outcomes).select(*STORED_COLUMNS).write.mode("overwrite").parquet(
-        f"{tables.accepted}/batch_id={batch_id}"
-    )
     spark.createDataFrame([(batch_id, bounds["hi"])], "batch_id long, max_received_at timestamp").write.mode(
         "overwrite"
     ).parquet(f"{tables.index}/part_batch_id={batch_id}")
+    I.accepted_events(outcomes).select(*STORED_COLUMNS).write.mode("overwrite").parquet(
+        f"{tables.accepted}/batch_id={batch_id}"
+    )
 
 
 def start_batches(spark: SparkSession, requests: DataFrame, out_root: str, checkpoint: str,
