@@ -114,7 +114,9 @@ def find(postings: DataFrame, phrases: DataFrame, words: DataFrame, slack: int =
     near = postings.join(second.select("term").distinct(), "term", "left_semi")
     pairs = materialize(_confirmed(places.where("size > 1"), second, near, slack), "benchmark_places")
     rest = parts.where("rank > 2").select("phrase", "offset", "term")
-    near = postings.join(pairs.select("row").distinct(), "row", "left_semi")
+    # Stored first, so that its size is known and a short list is sent to the postings, not they to it.
+    rows = materialize(pairs.select("row").distinct(), "benchmark_rows")
+    near = postings.join(rows, "row", "left_semi")
     whole = _confirmed(pairs.where("size > 2"), rest, near, slack)
     full = _bit("size") - 1
     found = reduce(DataFrame.unionByName, [single, pairs.where("size = 2"), whole]).where(F.col("seen") == full)
