@@ -18,6 +18,9 @@ CASES = [
     ('{"type":"per_request","unit_price_cents":3}', 0.5, None, 0, 0),
     ('{"type":"per_request","unit_price_cents":3}', -2.9, None, -6, -6),
     ('{"type":"per_request"}', 5.0, None, 0, 0),
+    ('{"type":"per_request"}', 1e30, None, 0, 0),  # free, however much it is
+    ('{"type":"per_request","unit_price_cents":1}', 1e30, None, None, None),
+    ('{"type":"seat_based","seat_price_cents":500}', 1e30, 4, 2000, 0),
     ('{"type":"seat_based","seat_price_cents":500}', 7.0, 4, 2000, 285),
     ('{"type":"seat_based","seat_price_cents":500}', 7.0, None, 500, 71),
     ('{"type":"seat_based","seat_price_cents":500}', 7.0, 0, 0, 0),
