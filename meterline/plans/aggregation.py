@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline import session
 from meterline.functions import windows as W
+from meterline.operators import arrivals
 from meterline.operators import events as E
 from meterline.operators import ingest as I
 from meterline.operators import lateness as L
@@ -216,3 +217,13 @@ def aggregate_hourly_batches(spark: SparkSession, tables_dir: str, out_dir: str
         .agg(W.exact_sum(F.col("quantity")).alias("total_quantity"), F.count(F.lit(1)).alias("event_count"))
         .select(*U.AGG_COLUMNS)
     )
+
+
+def peak_arrival_rate(spark: SparkSession, tables_dir: str, span: str = "1 hour") -> DataFrame:
+    """Each tenant's busiest ``span`` of arrivals in the event log, starting at any instant.
+
+    Every record counts, repeated and undecodable ones too, since each is load.
+    """
+    session.prepare(spark)
+    log = read_event_log(spark, tables_dir).select(F.col("key").alias("tenant_id"), "received_at")
+    return arrivals.busiest_span(log, "tenant_id", "received_at", F.lit(span).cast("interval"))

@@ -156,3 +156,15 @@ UNION ALL
 SELECT f.tenant_id, f.event_id FROM firsts f
 WHERE NOT EXISTS (SELECT 1 FROM usage_events u WHERE u.tenant_id = f.tenant_id AND u.event_id = f.event_id)
 """
+
+PEAK_ARRIVAL_RATE_SQL = """
+WITH held AS (
+  SELECT key AS tenant_id, received_at AT TIME ZONE 'UTC' AS r, count(*) OVER (
+    PARTITION BY key ORDER BY received_at RANGE BETWEEN CURRENT ROW AND INTERVAL 3599999999 MICROSECONDS FOLLOWING
+  ) AS n
+  FROM event_log
+)
+SELECT tenant_id, count(*)::BIGINT AS records, max(n)::BIGINT AS peak_records,
+  min(r) FILTER (WHERE n = top) AS peak_from
+FROM (SELECT *, max(n) OVER (PARTITION BY tenant_id) AS top FROM held) GROUP BY 1
+"""

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the ingestion jobs, used by the tests."""
 
+from meterline.plans.aggregation_sql import _decoded
+
 _RFC3339 = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
 
 
@@ -120,3 +122,21 @@ FROM outcomes GROUP BY 1, 2
 ENCODE_EVENT_LOG_KEYS_SQL = _WITH + """
 SELECT seq, received_at, tenant_id AS key FROM outcomes WHERE outcome = 'accepted'
 """
+
+RECOVER_LOST_EVENTS_SQL = "WITH " + _PARSED + f""",
+logged AS (WITH {_decoded(False)} SELECT DISTINCT tenant_id, event_id FROM decoded),
+firsts AS (SELECT tenant_id, event_id, min({{'r': received_at, 's': seq}}) AS f FROM valid GROUP BY 1, 2)
+SELECT v.tenant_id, v.event_id, v.seq, v.received_at, v.event_type, v.quantity, v.resource_id, v.occurred_at
+FROM valid v JOIN firsts f ON f.f.s = v.seq
+WHERE NOT EXISTS (FROM logged l WHERE l.tenant_id = v.tenant_id AND l.event_id = v.event_id)
+"""
+
+MISSPELLED_USAGE_KEYS_SQL = "WITH " + _PARSED + """,
+billable AS (SELECT DISTINCT tenant_id, event_type FROM pricing_plans WHERE tenant_id IN (SELECT id FROM tenants))
+SELECT v.tenant_id, v.event_type, b.tenant_id AS billable_tenant_id, b.event_type AS billable_event_type,
+  count(DISTINCT v.event_id)::BIGINT AS events
+FROM valid v JOIN billable b
+  ON lower(trim(b.tenant_id)) = lower(trim(v.tenant_id)) AND lower(trim(b.event_type)) = lower(trim(v.event_type))
+WHERE NOT EXISTS (FROM billable e WHERE e.tenant_id = v.tenant_id AND e.event_type = v.event_type)
+GROUP BY ALL
+"""

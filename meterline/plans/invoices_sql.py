@@ -106,3 +106,29 @@ in_force AS (SELECT tenant_id, period_start, period_end, s AS status, total_cent
 SELECT *, lag(total_cents) OVER w AS previous_cents, total_cents - lag(total_cents) OVER w AS change_cents
 FROM in_force WINDOW w AS (PARTITION BY tenant_id ORDER BY period_start)
 """
+
+ALLOCATE_PAYMENTS_SQL = """
+WITH due AS (
+  SELECT tenant_id, period_start, arg_max(total_cents, {'c': created_at, 't': total_cents}) AS cents
+  FROM invoices WHERE lower(trim(status)) = 'finalized' GROUP BY 1, 2
+),
+paid AS (SELECT tenant_id, period_start, sum(amount_cents)::BIGINT AS cents FROM payments GROUP BY 1, 2),
+periods AS (
+  SELECT tenant_id, period_start, coalesce(d.cents, 0) AS due_cents, coalesce(p.cents, 0) AS received_cents,
+    greatest(due_cents - received_cents, 0) AS short, greatest(received_cents - due_cents, 0) AS spare
+  FROM due d FULL JOIN paid p USING (tenant_id, period_start)
+),
+placed AS (
+  SELECT *, sum(short) OVER so_far AS short_to, sum(spare) OVER so_far AS spare_to,
+    least(sum(short) OVER account, sum(spare) OVER account) AS moves
+  FROM periods WINDOW account AS (PARTITION BY tenant_id), so_far AS (PARTITION BY tenant_id ORDER BY period_start)
+),
+moved AS (
+  SELECT *, (least(short_to, moves) - least(short_to - short, moves)
+    - least(spare_to, moves) + least(spare_to - spare, moves))::BIGINT AS moved_cents
+  FROM placed
+)
+SELECT tenant_id, period_start AT TIME ZONE 'UTC' AS period_start, due_cents, received_cents, moved_cents,
+  due_cents - received_cents - moved_cents AS balance_cents
+FROM moved
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "usage_requests", "event_log", "usage_events", "usage_aggregates", "tenants", "pricing_plans", "invoices",
-    "invoice_updates",
+    "invoice_updates", "payments",
 ]
 
 
