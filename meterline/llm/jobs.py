@@ -29,7 +29,7 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns per document the number of ids and digests of the ids and of the
     decoded text, to compare encoders and to spot texts that do not come back.
     """
-    decoded = pieces.decode(pieces.encode(read_texts(spark, tables_dir)))
+    decoded = pieces.round_trip(read_texts(spark, tables_dir))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

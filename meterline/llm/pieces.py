@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -248,6 +249,25 @@ def _processor(model: bytes):
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+def _encoding(model: bytes) -> Callable[[pa.RecordBatch], list]:
+    encoder = _encoder(model)
+
+    def work(batch):
+        encoded = encoder.encode_all(texts_of(batch))
+        return [batch.column("doc_id"), lists_of(b"".join(encoded), [len(e) // 4 for e in encoded], 4, pa.int32())]
+
+    return work
+
+
+def _decoding(model: bytes) -> Callable[[pa.Array], pa.Array]:
+    processor = _processor(model)
+
+    def text(ids: pa.ListScalar) -> str:
+        return processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid else ""
+
+    return lambda lists: pa.array(map(text, lists), pa.string())
+
+
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each document's ids: ``doc_id``, ``ids`` (without begin or end ids).
 
@@ -256,17 +276,7 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     read, and only the vocabulary and a bounded word memory stay in a worker.
     """
     model = docs.sparkSession.sparkContext.broadcast(vocabulary_bytes(model_path, MODEL_FILE))
-
-    def start():
-        encoder = _encoder(model.value)
-
-        def work(batch):
-            encoded = encoder.encode_all(texts_of(batch))
-            ids = lists_of(b"".join(encoded), [len(e) // 4 for e in encoded], 4, pa.int32())
-            return [batch.column("doc_id"), ids]
-
-        return work
-
+    start = lambda: _encoding(model.value)
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), start, "doc_id long, ids array<int>")
 
 
@@ -275,12 +285,27 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     model = encoded.sparkSession.sparkContext.broadcast(vocabulary_bytes(model_path, MODEL_FILE))
 
     def start():
-        processor = _processor(model.value)
+        decoded = _decoding(model.value)
+        return lambda batch: [*batch.columns, decoded(batch.column("ids"))]
+
+    return map_rows(encoded.select("doc_id", "ids"), start, "doc_id long, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``decode(encode(docs))`` in one pass.
+
+    The ids go from one step to the other inside a worker, so a task keeps one
+    Python process instead of two.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(vocabulary_bytes(model_path, MODEL_FILE))
+
+    def start():
+        encoded, decoded = _encoding(model.value), _decoding(model.value)
 
         def work(batch):
-            texts = [processor.decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
-            return [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())]
+            doc_ids, ids = encoded(batch)
+            return [doc_ids, ids, decoded(ids)]
 
         return work
 
-    return map_rows(encoded.select("doc_id", "ids"), start, "doc_id long, ids array<int>, text string")
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), start, "doc_id long, ids array<int>, text string")

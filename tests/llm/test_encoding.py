@@ -93,6 +93,8 @@ def test_pieces_round_trip(spark, piece_library):
         (i, tuple(piece_library.encode(t or "")), piece_library.decode(piece_library.encode(t or ""))) for i, t in DOCS
     )
     assert pieces.decode(pieces.encode(docs.limit(0))).count() == 0
+    assert pieces.round_trip(docs).collect() == got
+    assert pieces.round_trip(docs.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("size", [1, 127, 128, 129, 5000])
