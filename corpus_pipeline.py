@@ -70,7 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and its text as they decode: ``doc_id``, ``ids``, ``text``."""
-    return pieces.decode(pieces.encode(docs))
+    return pieces.round_trip(docs)
 
 
 STAGES = [
