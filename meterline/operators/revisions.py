@@ -8,7 +8,7 @@ corrected total at its own arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import windows as W
@@ -47,6 +47,30 @@ def corrected_totals(late: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def batch_upserts(records: DataFrame) -> DataFrame:
+    """What each batch upserts: the running total of every window that it touched.
+
+    ``records`` have their windows, ``quantity`` and ``batch``, which orders the
+    batches. Records are first summed per window and batch, so a window has no
+    more rows than batches that still count for it.
+    """
+    parts = records.select(*KEY, "batch", *W.exact_parts(F.col("quantity"), "own"))
+    sums = [F.sum(f"own_{part}").alias(f"sum_{part}") for part in ("small", "large")]
+    touched = parts.groupBy(*KEY, "batch").agg(*sums, F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy(*KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {f"run_{part}": F.sum(f"sum_{part}").over(so_far) for part in ("small", "large")}
+    return touched.withColumns({**running, "event_count": F.sum("n").over(so_far)}).select(
+        "batch", *KEY, W.joined_parts("run").alias("total_quantity"), "event_count"
+    )
+
+
+def totals_after(upserts: DataFrame, batch: Column | None = None) -> DataFrame:
+    """The table of totals as the upserts of all batches leave it, or those up to ``batch``."""
+    seen = upserts if batch is None else upserts.where(F.col("batch") <= batch)
+    latest = F.max_by(F.struct("total_quantity", "event_count"), "batch")
+    return seen.groupBy(*KEY).agg(latest.alias("latest")).select(*KEY, "latest.*")
+
+
 def closing_times(events: DataFrame, ends: DataFrame) -> DataFrame:
     """When each of ``ends`` (window_end) was reached: ``closed_at``, null if it never was.
 

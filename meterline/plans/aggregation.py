@@ -190,13 +190,13 @@ def aggregate_hourly_batches(spark: SparkSession, tables_dir: str, out_dir: str
     """Replay the log in hourly arrival batches with the batch watermark rule.
 
     A record of batch b is dropped at a grain when the largest event time of
-    all earlier batches reaches its window end plus 330 s. The final totals of
-    batch-by-batch upserts equal one aggregation of the counted records, so
-    the replay is computed in one pass; the per-batch maxima (the state each
-    batch hands to the next) and the dropped records are written too. The
-    literal replay, upserting after every batch, is the aggregation stream
-    with ``per_record=False`` over the log split into hourly files; both give
-    the same table.
+    all earlier batches reaches its window end plus 330 s. Under ``out_dir`` the
+    replay leaves ``batch_state`` (the largest event time each batch hands to
+    the next), ``late_events`` (dropped records) and ``upserts``: the totals
+    that every batch replaced, in batch order. ``revisions.totals_after`` reads
+    the table from it as it stood after any batch; after the last one it is
+    returned. All batches are replayed by one job, so a log of thousands of
+    hours doesn't take thousands of small writes.
     """
     events = _decoded(spark, tables_dir).select("seq", "received_at", *EVENT_COLUMNS)
     hour = F.date_trunc("hour", "received_at")
@@ -211,12 +211,9 @@ def aggregate_hourly_batches(spark: SparkSession, tables_dir: str, out_dir: str
     judged.where("dropped").drop("dropped", "batch").write.mode("overwrite").partitionBy("window_duration").parquet(
         f"{out}/late_events"
     )
-    counted = judged.where(~F.col("dropped"))
-    return (
-        counted.groupBy("tenant_id", "event_type", "window_duration", "window_start", "window_end")
-        .agg(W.exact_sum(F.col("quantity")).alias("total_quantity"), F.count(F.lit(1)).alias("event_count"))
-        .select(*U.AGG_COLUMNS)
-    )
+    upserts = R.batch_upserts(judged.where(~F.col("dropped")))
+    upserts.repartitionByRange("batch", *R.KEY).sortWithinPartitions("batch").write.mode("overwrite").parquet(f"{out}/upserts")
+    return R.totals_after(spark.read.parquet(f"{out}/upserts")).select(*U.AGG_COLUMNS)
 
 
 def peak_arrival_rate(spark: SparkSession, tables_dir: str, span: str = "1 hour") -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterline import session
+from meterline.operators.revisions import totals_after
 from meterline.plans import aggregation_sql, ingestion_sql
 from meterline.sources import schemas
 from meterline.streaming import aggregate as A
@@ -175,21 +176,27 @@ def test_hourly_replay_through_the_stream_equals_one_pass(spark, tmp_path):
     by_hour = {}
     for r in rows:
         by_hour.setdefault(r["received_at"].hour, []).append(r)
-    source = tmp_path / "hourly"
-    source.mkdir()
+    hours, files = tmp_path / "hours", []
+    hours.mkdir()
     for i, (_, part) in enumerate(sorted(by_hour.items())):
-        path = str(source / f"hour-{i:02d}.parquet")
+        path = str(hours / f"hour-{i:02d}.parquet")
+        files.append(path)
         pq.write_table(pa.Table.from_pylist(part, schema=schema), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     whole = tmp_path / "tables"
     whole.mkdir()
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), str(whole / "event_log.parquet"))
     out = str(tmp_path / "out")
-    q = A.start(spark, A.log_stream(spark, str(source), max_files_per_trigger=1), out, f"{out}/_checkpoint",
-                per_record=False)
-    q.awaitTermination()
-    replayed = A.read_aggregates(spark, out).drop("updated_at")
-    one_pass = aggregation.aggregate_hourly_batches(spark, str(whole))
-    assert spark_rows(replayed) == spark_rows(one_pass)
+    one_pass = aggregation.aggregate_hourly_batches(spark, str(whole), str(tmp_path / "replay"))
+    upserts = spark.read.parquet(str(tmp_path / "replay" / "upserts"))
+    source = str(tmp_path / "hourly")
+    for upto in (3, 6):
+        stage(files, source, upto)
+        log = A.log_stream(spark, source, max_files_per_trigger=1)
+        A.start(spark, log, out, f"{out}/_checkpoint", per_record=False).awaitTermination()
+        stored = A.read_aggregates(spark, out).drop("updated_at")
+        last_hour = F.lit(start + dt.timedelta(hours=upto - 1))
+        assert spark_rows(stored) == spark_rows(totals_after(upserts, last_hour).select(*stored.columns))
+    assert spark_rows(stored) == spark_rows(one_pass)
     late = spark.read.parquet(A.AggregationTables(out).late_events)
     assert late.count() > 0 and len(by_hour) == 6
