@@ -26,6 +26,7 @@ from meterline.operators import lateness as L
 from meterline.operators import revisions as R
 from meterline.operators import usage as U
 from meterline.sources import schemas, sinks
+from meterline.streaming.arrival_order import ArrivalBuffer
 
 
 class AggregationTables:
@@ -42,6 +43,7 @@ class AggregationTables:
         self.state = f"{self.root}/state"
         self.batches = f"{self.root}/batches"
         self.updates = f"{self.root}/updates"
+        self.arrivals = f"{self.root}/arrivals"
 
 
 def _prior_max(spark: SparkSession, tables: AggregationTables, batch_id: int):
@@ -151,20 +153,31 @@ def start(
     processing_time: str | None = None,
     max_future_skew_seconds: int | None = None,
     per_record: bool = True,
+    wait_seconds: int | None = None,
 ) -> StreamingQuery:
     """Start the aggregation stream; its checkpoint holds the log position.
 
+    Records must be delivered in arrival order, or with ``wait_seconds`` at most
+    that much later than newer ones; :func:`finish` then releases the last ones.
+
     With ``per_record=False`` a record is judged against the largest event
     time of earlier batches only, the rule of a job replayed in batches.
     """
     tables = AggregationTables(root, max_future_skew_seconds, per_record)
-    writer = source.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, tables)).option(
-        "checkpointLocation", checkpoint
-    )
+    process = lambda df, bid: process_batch(spark, df, bid, tables)
+    if wait_seconds is not None:
+        process = ArrivalBuffer(process, tables.arrivals, wait_seconds)
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
+def finish(spark: SparkSession, root: str, max_future_skew_seconds: int | None = None, per_record: bool = True) -> None:
+    """Aggregate the records that still wait for earlier ones, after a stream with ``wait_seconds`` was drained."""
+    tables = AggregationTables(root, max_future_skew_seconds, per_record)
+    ArrivalBuffer(lambda df, bid: process_batch(spark, df, bid, tables), tables.arrivals).finish(spark)
+
+
 def read_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(AggregationTables(root).aggregates).select(
         "tenant_id", "event_type", "window_start", "window_end", "window_duration", "total_quantity", "event_count",

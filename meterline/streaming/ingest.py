@@ -34,6 +34,7 @@ from meterline.operators import ingest as I
 from meterline.operators.events import parse_request_bodies
 from meterline.operators.ingest import DEDUP_HORIZON_SECONDS
 from meterline.sources.sinks import path_exists
+from meterline.streaming.arrival_order import ArrivalBuffer
 from meterline.sources import schemas
 
 EVENT_COLUMNS = ["seq", "received_at", "tenant_id", "event_id", "event_type", "quantity", "resource_id", "occurred_at"]
@@ -176,6 +177,7 @@ class IngestTables:
         self.quarantine = f"{self.root}/quarantine"
         self.outcomes = f"{self.root}/outcomes"
         self.index = f"{self.root}/batch_index"
+        self.arrivals = f"{self.root}/arrivals"
 
 
 def _prior_accepted(spark: SparkSession, tables: IngestTables, batch_id: int, since, horizon_seconds: int, typed: DataFrame):
@@ -239,14 +241,26 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
 
 
 def start_batches(spark: SparkSession, requests: DataFrame, out_root: str, checkpoint: str,
-                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the ingestion stream (one ``foreachBatch`` query)."""
+                  available_now: bool = True, processing_time: str | None = None,
+                  wait_seconds: int | None = None) -> StreamingQuery:
+    """Start the ingestion stream (one ``foreachBatch`` query).
+
+    Requests must be delivered in arrival order, or with ``wait_seconds`` at most
+    that much later than newer ones; :func:`finish_batches` then releases the last ones.
+    """
     tables = IngestTables(out_root)
-    writer = requests.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, tables)).option(
-        "checkpointLocation", checkpoint
-    )
+    process = lambda df, bid: process_batch(spark, df, bid, tables)
+    if wait_seconds is not None:
+        process = ArrivalBuffer(process, tables.arrivals, wait_seconds)
+    writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
+def finish_batches(spark: SparkSession, out_root: str) -> None:
+    """Ingest the requests that still wait for earlier ones, after a stream with ``wait_seconds`` was drained."""
+    tables = IngestTables(out_root)
+    ArrivalBuffer(lambda df, bid: process_batch(spark, df, bid, tables), tables.arrivals).finish(spark)
+
+
 def read_accepted(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(IngestTables(out_root).accepted).select(*EVENT_COLUMNS)
