@@ -24,6 +24,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of a task's batches: workers wait for the next task, often one that needs none of it."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list]], schema: str) -> DataFrame:
     """``mapInArrow`` where ``start()`` makes a task's batch function once.
 
@@ -37,6 +42,7 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list]
         for batch in batches:
             if batch.num_rows:
                 yield pa.RecordBatch.from_arrays(work(batch), names=names)
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

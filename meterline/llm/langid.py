@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType
 
-from meterline.llm.batches import prepare
+from meterline.llm.batches import prepare, release_memory
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
@@ -78,6 +78,7 @@ def learn(examples: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]
                 yield from map(_counted, held.items())
                 held = {}
         yield from map(_counted, held.items())
+        release_memory()
 
     counted = examples.where("text is not null and lang is not null").select("text", "lang")
     totals = counted.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -132,8 +133,10 @@ def language(spark: SparkSession, profiles: dict[str, list[int]], size: int = PR
             found = [known.predict(t or "") for t in some.to_pylist()]
             columns = [pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]
             yield pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
+        release_memory()
 
-    return F.arrow_udf(find, "lang_pred string, score double", ArrowUDFType.SCALAR_ITER)
+    # Else a filter on the result would look at every text a second time, in another Python process.
+    return F.arrow_udf(find, "lang_pred string, score double", ArrowUDFType.SCALAR_ITER).asNondeterministic()
 
 
 def predict(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType
 
-from meterline.llm.batches import map_rows, prepare, vocabulary_bytes
+from meterline.llm.batches import map_rows, prepare, release_memory, vocabulary_bytes
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -208,5 +208,6 @@ def redact(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
         scanner = _scanner(ranks.value)
         for some in texts:
             yield pa.array([t and redacted(t, scanner.spans(t)) for t in some.to_pylist()], pa.string())
+        release_memory()
 
     return docs.withColumn("text", F.arrow_udf(mask, "string", ArrowUDFType.SCALAR_ITER)("text"))

@@ -133,3 +133,11 @@ def test_pipeline_stages_take_empty_and_repeated_rows(spark):
     assert corpus_pipeline.identify_language(spark, docs, "").count() == 4
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_languages_are_found_in_one_pass(spark):
+    # Made-up texts.
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", None)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == 2
