@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions import windows as W
 from meterline.operators.prefix import before
+from meterline.session import materialize
 
 DISORDER_SECONDS = 30
 LATENESS_SECONDS = 300
@@ -39,6 +40,23 @@ def with_prior_max(events: DataFrame, time_col: str = "occurred_at", carry: Colu
     return judged if carry is None else judged.withColumn("watermark_at", F.greatest("watermark_at", carry))
 
 
+def with_late_max(events: DataFrame, carry: Column | None = None) -> DataFrame:
+    """Add ``watermark_at`` as :func:`with_prior_max` does, but null for records on time at every grain.
+
+    The running maximum only moves each record's place in the log and its event
+    time; what it finds for late records is then joined to the whole rows.
+    Windows of the shortest grain end first, so a record on time there is on
+    time at every grain.
+    """
+    place = ["received_at", "seq", "occurred_at"]
+    judged = with_prior_max(events.select(*place), carry=carry)
+    shortest = min(W.GRAIN_SECONDS.values())
+    end = W.window_end(W.window_start(F.col("occurred_at"), shortest), shortest)
+    late = judged.where(lateness_class(F.col("watermark_at"), end) != "on_time")
+    late = materialize(late.groupBy(*place).agg(F.max("watermark_at").alias("watermark_at")), "late_records")
+    return events.join(late, place, "left").select(*events.columns, "watermark_at")
+
+
 def lateness_class(watermark: Column, end: Column) -> Column:
     """Class of a record whose window ends at ``end`` given its prior maximum."""
     on_time_limit = end + F.expr(f"INTERVAL {DISORDER_SECONDS} SECONDS")

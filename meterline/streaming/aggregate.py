@@ -65,7 +65,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
     staged.where(~F.col("decoded")).select("seq", "key", "value", "received_at").write.mode("overwrite").parquet(
         f"{tables.quarantine}/batch_id={batch_id}"
     )
-    decoded = staged.where("decoded").drop("decoded", "value", "key", "log_partition")
+    decoded = staged.where("decoded").drop("decoded", "value", "key", "log_partition", "resource_id")
     if tables.max_future_skew_seconds is not None:
         # Optional: a record whose event time runs ahead of its arrival by more
         # than the allowed skew would push the shared watermark forward for
@@ -78,11 +78,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
     prior = _prior_max(spark, tables, batch_id)
     carry = F.lit(prior).cast("timestamp") if prior else None
     if tables.per_record:
-        with_max = L.with_prior_max(decoded, carry=carry)
+        with_max = L.with_late_max(decoded, carry=carry)
     else:
         # Batch rule: every record of the batch is judged against earlier batches only.
         with_max = decoded.withColumn("watermark_at", carry if carry is not None else F.lit(None).cast("timestamp"))
-    judged = session.materialize(L.classify(with_max), "aggregation_batch")
+    # Stored once per record; its windows are cheap to work out again.
+    judged = L.classify(session.materialize(with_max, "aggregation_batch"))
 
     judged.where(F.col("class") == "too_late").select(
         "seq", "tenant_id", "event_id", "event_type", "quantity", "occurred_at", "received_at", "window_end",
@@ -90,9 +91,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
     ).write.mode("overwrite").partitionBy("window_duration").parquet(f"{tables.late_events}/batch_id={batch_id}")
 
     counted = judged.where(F.col("class") != "too_late")
-    partial = counted.groupBy("tenant_id", "event_type", "window_duration", "window_start", "window_end").agg(
+    on_time = F.col("class") == "on_time"
+    partial = counted.groupBy(*R.KEY).agg(
         W.exact_sum(F.col("quantity")).alias("total_quantity"),
         F.count(F.lit(1)).alias("event_count"),
+        W.exact_sum(F.when(on_time, F.col("quantity"))).alias("on_time_quantity"),
+        F.count_if(on_time).alias("on_time_count"),
     )
     partial = session.materialize(sinks.with_day(partial), "aggregation_partials")
     if sinks.path_exists(spark, tables.aggregates):
@@ -101,8 +105,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         stored = history.join(partial.select(*key), key, "left_semi")
         merged = U.merge_aggregates(stored, partial)
     else:
-        stored, merged = None, U.merge_aggregates(partial)
-    _write_corrections(spark, tables, batch_id, counted, stored)
+        stored, merged = None, partial.select(*U.AGG_COLUMNS)
+    _write_corrections(spark, tables, batch_id, counted, partial, stored)
     new_rows = sinks.with_day(merged.withColumn("updated_at", F.current_timestamp()))
     sinks.upsert(spark, tables.aggregates, new_rows, sinks.AGGREGATE_KEY, sinks.AGGREGATE_PARTITIONS,
                  batch_id=f"agg-{batch_id}", sort_cols=["tenant_id", "window_start"])
@@ -116,7 +120,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
 
 
 def _write_corrections(
-    spark: SparkSession, tables: AggregationTables, batch_id: int, counted: DataFrame, stored: DataFrame | None
+    spark: SparkSession, tables: AggregationTables, batch_id: int, counted: DataFrame, partial: DataFrame,
+    stored: DataFrame | None,
 ) -> None:
     """Write the update stream a sink receives: a corrected total for every late record that counts.
 
@@ -126,10 +131,12 @@ def _write_corrections(
     if sinks.path_exists(spark, f"{path}/_SUCCESS"):
         return
     late = counted.where(F.col("class") == "late_update")
-    windows = late.select(*R.KEY).distinct()
-    earlier = R.window_totals(counted.where(F.col("class") == "on_time").join(windows, R.KEY, "left_semi"))
+    corrected = partial.where("event_count > on_time_count")
+    earlier = corrected.where("on_time_count > 0").select(
+        *R.KEY, F.col("on_time_quantity").alias("total_quantity"), F.col("on_time_count").alias("event_count")
+    )
     if stored is not None:
-        earlier = U.merge_aggregates(stored.join(windows, R.KEY, "left_semi"), earlier)
+        earlier = U.merge_aggregates(stored.join(corrected.select(*R.KEY), R.KEY, "left_semi"), earlier)
     R.corrected_totals(late, earlier).drop("revision").write.mode("overwrite").parquet(path)
 
 

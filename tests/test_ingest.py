@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from meterline import session
 from meterline.operators import ingest as I
 from meterline.operators.events import parse_request_bodies
 from meterline.sources import schemas
@@ -142,3 +143,17 @@ def test_bodies_are_one_json_value_of_any_size(spark):
     typed = {r["seq"]: r for r in parse_request_bodies(rows).collect()}
     assert {k for k, r in typed.items() if not r["malformed"]} == {1, 6, 8, 9, 13}
     assert len(typed[8]["metadata"]) == 10_000 and typed[13]["quantity"] == 1e30
+
+
+def test_only_resent_events_are_labelled(spark, tmp_path):
+    bodies = [(0, ev(f"e{i}")) for i in range(20)] + [(1, ev("e3")), (30, ev("e3"))]
+    valid = parse_request_bodies(requests(spark, bodies))
+    before = spark.conf.get(session.WORK_DIR_CONF, None)
+    spark.conf.set(session.WORK_DIR_CONF, str(tmp_path))
+    try:
+        got = {r.seq: r.accepted for r in I.label_accepted(valid).collect()}
+    finally:
+        spark.conf.set(session.WORK_DIR_CONF, before) if before else spark.conf.unset(session.WORK_DIR_CONF)
+    assert got == {seq: seq != 21 for seq in range(1, 23)}
+    labels = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "dedup_level_1"))
+    assert labels.count() == 3

@@ -200,3 +200,24 @@ def test_hourly_replay_through_the_stream_equals_one_pass(spark, tmp_path):
     assert spark_rows(stored) == spark_rows(one_pass)
     late = spark.read.parquet(A.AggregationTables(out).late_events)
     assert late.count() > 0 and len(by_hour) == 6
+
+
+def work_rows(spark, work_dir, name) -> int:
+    """Rows that a job wrote to one of its work folders; none if it has no such folder."""
+    found = os.path.join(work_dir, name)
+    return spark.read.option("recursiveFileLookup", "true").parquet(found).count() if os.path.isdir(found) else 0
+
+
+def test_streams_store_each_record_once_between_steps(spark, tmp_path):
+    session.prepare(spark)
+    work, log = str(tmp_path / "work"), os.path.join(data_root(), "sf0.001", "event_log.parquet")
+    records = spark.read.schema(schemas.EVENT_LOG).parquet(log)
+    before = spark.conf.get(session.WORK_DIR_CONF, None)
+    spark.conf.set(session.WORK_DIR_CONF, work)
+    try:
+        A.process_batch(spark, records, 0, A.AggregationTables(str(tmp_path / "out")))
+    finally:
+        spark.conf.set(session.WORK_DIR_CONF, before) if before else spark.conf.unset(session.WORK_DIR_CONF)
+    # One row per record, not one per record and grain; new totals go to their table without a copy.
+    assert 0 < work_rows(spark, work, "aggregation_batch") <= records.count()
+    assert work_rows(spark, work, "upsert_rows") == 0
